@@ -75,32 +75,38 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     if n == 0:
         return verts.withColumn("rank", F.lit(0.0))
     small = n <= BROADCAST_VERTICES
-    linked = out_w.select(F.col("src").alias("node")).persist()
+    linked = out_w.select(F.col("src").alias("node"))
+    # Nodes without edges receive nothing from neighbours, so all of them hold the
+    # same rank and their total (the mass spread evenly each step) follows a
+    # closed recurrence computed here from two counts, with no per-step job.
+    isolated = n - linked.count()
     zeros = verts.select("node", F.lit(0.0).alias("c"))
     teleport = (1.0 - damping) / n
 
-    def step(prev: DataFrame) -> DataFrame:
-        dangling = (prev.join(_maybe_broadcast(linked, small), "node", "left_anti")
-                    .select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
+    def step(prev: DataFrame, dangling: float) -> DataFrame:
         contrib = (share.join(_maybe_broadcast(prev.withColumnRenamed("node", "src"), small), "src")
                    .select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c")))
         return (contrib.unionByName(zeros).groupBy("node").agg(F.sum("c").alias("_in"))
                 .select("node", (F.lit(teleport) + F.lit(damping) * (
-                    F.col("_in") + dangling / F.lit(float(n)))).alias("rank")))
+                    F.col("_in") + F.lit(dangling / n))).alias("rank")))
 
     ranks = verts.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = isolated / n
     done = 0
     while done < max_iterations:
         prev = ranks
         for _ in range(CHECK_EVERY - 1):
-            prev = step(prev)
-        before_last = prev.checkpoint()
-        ranks = step(before_last).checkpoint()
+            prev = step(prev, dangling)
+            dangling = isolated * (teleport + damping * dangling / n)
+        before_last = prev.persist()
+        before_last = before_last.checkpoint()
+        ranks = step(before_last, dangling).persist().checkpoint()
+        dangling = isolated * (teleport + damping * dangling / n)
         done += CHECK_EVERY
         delta = (ranks.join(_maybe_broadcast(before_last.withColumnRenamed("rank", "_old"), small), "node")
                  .select(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         if delta < tol:
             break
-    for df in (share, verts, linked):
+    for df in (share, verts):
         df.unpersist()
     return ranks

@@ -114,3 +114,9 @@ TAGGED = T.StructType([
     T.StructField("keywords", T.ArrayType(T.StringType())),
     T.StructField("timestamp", T.DoubleType()),
 ])
+
+# The serving count table keeps counts as 32-bit integers.
+SERVING_COUNT = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("comment_count", T.IntegerType()),
+])

@@ -29,7 +29,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if os.path.isfile(path):
+        # A table kept as a single file: watch its folder for that file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
