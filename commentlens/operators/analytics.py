@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from commentlens.functions import timefmt
 from commentlens.operators.tagging import real_matches
 
-_ONE = F.lit(1)
-
 
 def forum_category_counts(tags: DataFrame) -> DataFrame:
-    return tags.groupBy("forum", "category").agg(F.count(_ONE).alias("match_count"))
+    return tags.groupBy("forum", "category").agg(F.count(F.lit(1)).alias("match_count"))
 
 
 def author_keyword_counts(tags: DataFrame) -> DataFrame:
-    return tags.groupBy("username", "keyword").agg(F.count(_ONE).alias("match_count"))
+    return tags.groupBy("username", "keyword").agg(F.count(F.lit(1)).alias("match_count"))
 
 
 def top_authors_per_category(tags: DataFrame, k: int = 10) -> DataFrame:
@@ -31,7 +29,7 @@ def top_authors_per_category(tags: DataFrame, k: int = 10) -> DataFrame:
     The rank filter is planned as a window group limit, which keeps only the top
     ``k`` per category in each task before the window's shuffle.
     """
-    counts = tags.groupBy("category", "username").agg(F.count(_ONE).alias("match_count"))
+    counts = tags.groupBy("category", "username").agg(F.count(F.lit(1)).alias("match_count"))
     w = Window.partitionBy("category").orderBy(F.desc("match_count"), F.asc("username"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("category", "rank", "username", "match_count"))
@@ -39,19 +37,19 @@ def top_authors_per_category(tags: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_category_share(tags: DataFrame) -> DataFrame:
     counts = (tags.groupBy(timefmt.hour_of(F.col("timestamp")).alias("hour"), "category")
-              .agg(F.count(_ONE).alias("match_count")))
+              .agg(F.count(F.lit(1)).alias("match_count")))
     total = F.sum("match_count").over(Window.partitionBy("hour"))
     return counts.withColumn("share", F.col("match_count") / total)
 
 
 def keyword_trend_by_forum(tags: DataFrame) -> DataFrame:
     return (tags.groupBy(timefmt.minute_of(F.col("timestamp")).alias("minute"), "forum", "keyword")
-            .agg(F.count(_ONE).alias("match_count")))
+            .agg(F.count(F.lit(1)).alias("match_count")))
 
 
 def keyword_minute_counts(tags: DataFrame) -> DataFrame:
     return (tags.groupBy("keyword", timefmt.minute_of(F.col("timestamp")).alias("minute"))
-            .agg(F.count(_ONE).alias("match_count")))
+            .agg(F.count(F.lit(1)).alias("match_count")))
 
 
 def keyword_bursts(tags: DataFrame, min_count: int = 5, factor: float = 3.0,
@@ -78,7 +76,7 @@ def vote_stats_by_category(tagged: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.transform("matches", lambda m: m["category"]))).alias("category"),
         F.col("comment.upvotes").alias("upvotes"), F.col("comment.downvotes").alias("downvotes"))
     return per_message.groupBy("category").agg(
-        F.count(_ONE).alias("messages"),
+        F.count(F.lit(1)).alias("messages"),
         F.avg("upvotes").alias("avg_upvotes"),
         F.avg("downvotes").alias("avg_downvotes"))
 
@@ -86,7 +84,7 @@ def vote_stats_by_category(tagged: DataFrame) -> DataFrame:
 def general_share(tagged: DataFrame) -> DataFrame:
     is_general = F.size(real_matches(F.col("matches"))) == 0
     return (tagged.groupBy(timefmt.utc_date_of(F.col("comment.timestamp")).alias("day"))
-            .agg(F.count(_ONE).alias("messages"), F.count(F.when(is_general, _ONE)).alias("general"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(is_general, F.lit(1))).alias("general"))
             .withColumn("share", F.col("general") / F.col("messages")))
 
 
@@ -94,7 +92,7 @@ def dictionary_coverage(terms: DataFrame, tagged: DataFrame) -> DataFrame:
     """Accepted messages matched by each dictionary term; 0 for terms that never match."""
     hits = (tagged.select(F.explode(real_matches(F.col("matches"))).alias("m"))
             .groupBy(F.col("m.ord").alias("ord"), F.col("m.term_pos").alias("term_pos"))
-            .agg(F.count(_ONE).alias("message_count")))
+            .agg(F.count(F.lit(1)).alias("message_count")))
     return (terms.join(hits, ["ord", "term_pos"], "left")
             .select("ord", "term_pos", "category", "term",
                     F.coalesce("message_count", F.lit(0).cast("long")).alias("message_count")))
@@ -116,7 +114,7 @@ def keyword_cooccurrence(tagged: DataFrame) -> DataFrame:
     """
     sets = tagged.select(F.array_sort(F.array_distinct(
         F.transform(real_matches(F.col("matches")), lambda m: m["keyword"]))).alias("kw"))
-    weighted = (sets.where(F.size("kw") >= 2).groupBy("kw").agg(F.count(_ONE).alias("n")))
+    weighted = (sets.where(F.size("kw") >= 2).groupBy("kw").agg(F.count(F.lit(1)).alias("n")))
     pairs = weighted.select(F.explode(_sorted_pairs("kw")).alias("p"), "n")
     return (pairs.groupBy(F.col("p.keyword_a").alias("keyword_a"), F.col("p.keyword_b").alias("keyword_b"))
             .agg(F.sum("n").alias("message_count")))
@@ -130,7 +128,7 @@ def approx_top_keywords(tags: DataFrame, k: int = 5) -> DataFrame:
     is a window group limit.
     """
     counts = (tags.groupBy(timefmt.hour_of(F.col("timestamp")).alias("hour"), "keyword")
-              .agg(F.count(_ONE).alias("count_approx")))
+              .agg(F.count(F.lit(1)).alias("count_approx")))
     w = Window.partitionBy("hour").orderBy(F.desc("count_approx"), F.asc("keyword"))
     return (counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
             .select("hour", "keyword", "count_approx"))
