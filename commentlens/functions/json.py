@@ -3,6 +3,7 @@
 A message value is lower-cased as a whole and then parsed once into a VARIANT.
 Every check (is it one JSON object, which fields it has, which JSON type each
 field holds) and every typed field is read from that one parse, with no Python.
+The expressions are written as SQL text, so building a plan costs one parse.
 """
 
 from __future__ import annotations
@@ -23,85 +24,68 @@ NO_AUTHOR = "no_author"
 BAD_TYPE = "bad_type"
 REASONS = (NULL_KEY, BAD_JSON, UNKNOWN_FIELD, NO_AUTHOR, BAD_TYPE)
 
-_JSON_SPACE = " \t\r\n"
-
 
 def parse_lowered(lowered: Column) -> Column:
     """VARIANT of the already lower-cased text, or null when it is not valid JSON."""
     return F.try_parse_json(lowered)
 
 
-def _field(v: Column, name: str) -> Column:
-    # Sub-value of a field: SQL null when the field is absent, a VARIANT null for JSON null.
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _kind(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
-def _absent_or_null(v: Column, name: str) -> Column:
-    return _field(v, name).isNull() | F.is_variant_null(_field(v, name))
+def _field(v: str, name: str) -> str:
+    # Sub-value of a field: SQL null when absent, a VARIANT null for JSON null.
+    return f"try_variant_get({v}, '$.{name}', 'variant')"
 
 
-def _int_ok(v: Column, name: str) -> Column:
-    # An integer, or a string holding one, that fits a 32-bit int.
-    kind = _kind(v, name)
-    fits = F.try_variant_get(v, f"$.{name}", "int").isNotNull()
-    return _absent_or_null(v, name) | (kind.isin("BIGINT", "STRING") & fits)
+def _kind(v: str, name: str) -> str:
+    return f"schema_of_variant({_field(v, name)})"
 
 
-def _number_ok(v: Column, name: str) -> Column:
-    kind = _kind(v, name)
-    return (_absent_or_null(v, name) | kind.isin("BIGINT", "DOUBLE", "FLOAT")
-            | kind.startswith("DECIMAL"))
+def _absent_or_null(v: str, name: str) -> str:
+    return f"({_field(v, name)} IS NULL OR is_variant_null({_field(v, name)}))"
 
 
-def reject_reason(key: Column, lowered: Column, parsed: Column) -> Column:
-    """First reason a message cannot be accepted, or null when it is accepted.
+def reject_reason_sql(key: str, lowered: str, parsed: str) -> str:
+    """SQL for the first reason a message cannot be accepted, or null when accepted.
 
-    ``lowered`` is the lower-cased value and ``parsed`` its VARIANT (see
-    :func:`parse_lowered`). A value is one JSON object only when it parses, its
-    top level is an object and nothing but white space follows the object.
+    ``lowered`` names the lower-cased value and ``parsed`` its VARIANT. A value is
+    one JSON object only when it parses, its top level is an object and nothing
+    but white space follows the object.
     """
-    as_map = F.try_variant_get(parsed, "$", "map<string,variant>")
-    is_object = as_map.isNotNull() & F.rtrim(lowered, F.lit(_JSON_SPACE)).endswith("}")
-    unknown = F.size(F.array_except(F.map_keys(as_map),
-                                    F.array(*[F.lit(f) for f in COMMENT_FIELDS]))) > 0
-    author_ok = _kind(parsed, "author") == "STRING"
-    types_ok = F.lit(True)
-    for name in STRING_FIELDS:
-        types_ok = types_ok & (_absent_or_null(parsed, name) | (_kind(parsed, name) == "STRING"))
-    for name in INT_FIELDS:
-        types_ok = types_ok & _int_ok(parsed, name)
-    types_ok = types_ok & (_absent_or_null(parsed, "over_18")
-                           | (_kind(parsed, "over_18") == "BOOLEAN"))
-    types_ok = types_ok & _number_ok(parsed, "timestamp")
-    return (F.when(key.isNull(), F.lit(NULL_KEY))
-            .when(lowered.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))
-            .when(unknown, F.lit(UNKNOWN_FIELD))
-            .when(~F.coalesce(author_ok, F.lit(False)), F.lit(NO_AUTHOR))
-            .when(~F.coalesce(types_ok, F.lit(False)), F.lit(BAD_TYPE)))
-
-
-def comment_fields(parsed: Column) -> list[Column]:
-    """The ten typed comment fields of an accepted message, with defaults.
+    as_map = f"try_variant_get({parsed}, '$', 'map<string,variant>')"
+    allowed = ", ".join(f"'{f}'" for f in COMMENT_FIELDS)
+    is_object = f"({as_map} IS NOT NULL AND endswith(trim(TRAILING ' \\t\\r\\n' FROM {lowered}), '}}'))"
+    checks = [f"({_absent_or_null(parsed, n)} OR {_kind(parsed, n)} = 'STRING')" for n in STRING_FIELDS]
+    checks += [f"({_absent_or_null(parsed, n)} OR ({_kind(parsed, n)} IN ('BIGINT', 'STRING') AND "
+               f"try_variant_get({parsed}, '$.{n}', 'int') IS NOT NULL))" for n in INT_FIELDS]
+    checks.append(f"({_absent_or_null(parsed, 'over_18')} OR {_kind(parsed, 'over_18')} = 'BOOLEAN')")
+    checks.append(f"({_absent_or_null(parsed, 'timestamp')} OR {_kind(parsed, 'timestamp')} "
+                  f"IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith({_kind(parsed, 'timestamp')}, 'DECIMAL'))")
+    return (
+        f"CASE WHEN {key} IS NULL THEN '{NULL_KEY}' "
+        f"WHEN {lowered} IS NULL OR NOT coalesce({is_object}, false) THEN '{BAD_JSON}' "
+        f"WHEN size(array_except(map_keys({as_map}), array({allowed}))) > 0 THEN '{UNKNOWN_FIELD}' "
+        f"WHEN NOT coalesce({_kind(parsed, 'author')} = 'STRING', false) THEN '{NO_AUTHOR}' "
+        f"WHEN NOT coalesce({' AND '.join(checks)}, false) THEN '{BAD_TYPE}' END")
+
+
+def comment_fields_sql(parsed: str) -> str:
+    """SQL struct of the ten typed comment fields of an accepted message.
 
     Missing or null counts give 0, a missing flag false, a missing timestamp 0.0;
     missing text fields stay null.
     """
-    def get(name: str, dtype: str) -> Column:
-        return F.try_variant_get(parsed, f"$.{name}", dtype)
-
-    return [
-        get("id", "string").alias("id"),
-        get("name", "string").alias("name"),
-        get("author", "string").alias("author"),
-        get("body", "string").alias("body"),
-        get("community", "string").alias("community"),
-        F.coalesce(get("upvotes", "int"), F.lit(0)).alias("upvotes"),
-        F.coalesce(get("downvotes", "int"), F.lit(0)).alias("downvotes"),
-        F.coalesce(get("over_18", "boolean"), F.lit(False)).alias("over_18"),
-        F.coalesce(get("timestamp", "double"), F.lit(0.0)).alias("timestamp"),
-        get("permalink", "string").alias("permalink"),
+    def get(name: str, dtype: str) -> str:
+        return f"try_variant_get({parsed}, '$.{name}', '{dtype}')"
+
+    parts = [
+        f"'id', {get('id', 'string')}",
+        f"'name', {get('name', 'string')}",
+        f"'author', {get('author', 'string')}",
+        f"'body', {get('body', 'string')}",
+        f"'community', {get('community', 'string')}",
+        f"'upvotes', coalesce({get('upvotes', 'int')}, 0)",
+        f"'downvotes', coalesce({get('downvotes', 'int')}, 0)",
+        f"'over_18', coalesce({get('over_18', 'boolean')}, false)",
+        f"'timestamp', coalesce({get('timestamp', 'double')}, CAST(0 AS DOUBLE))",
+        f"'permalink', {get('permalink', 'string')}",
     ]
+    return f"named_struct({', '.join(parts)})"

@@ -19,10 +19,10 @@ def classify(messages: DataFrame) -> DataFrame:
     """
     lowered = messages.withColumn("lowered", F.lower("value"))
     parsed = lowered.withColumn("_parsed", J.parse_lowered(F.col("lowered")))
-    info = F.struct(J.reject_reason(F.col("key"), F.col("lowered"), F.col("_parsed")).alias("reason"),
-                    F.struct(*J.comment_fields(F.col("_parsed"))).alias("comment"))
-    keep = [c for c in parsed.columns if c != "_parsed"]
-    return parsed.select(*keep, F.inline(F.array(info)))
+    info = (f"inline(array(named_struct('reason', {J.reject_reason_sql('key', 'lowered', '_parsed')}, "
+            f"'comment', {J.comment_fields_sql('_parsed')})))")
+    keep = [f"`{c}`" for c in parsed.columns if c != "_parsed"]
+    return parsed.selectExpr(*keep, info)
 
 
 def accepted(messages: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def with_fallback(matches: Column) -> Column:
     return F.when(F.size(matches) == 0, fallback()).otherwise(matches)
 
 
+def _sql_str(value: str) -> str:
+    # A SQL string literal holding ``value`` exactly.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Term:
     ord: int
@@ -84,19 +89,28 @@ class Tagger:
         if self.inline:
             self.terms = [Term(r.ord, r.term_pos, r.category, r.keyword, r.needle) for r in rows]
 
-    def matches(self, text: Column) -> Column:
-        """Array of matches of ``text`` in match order, without the fallback.
-        Inline strategy only."""
+    def matches_sql(self, text_column: str) -> str:
+        """SQL text of the match array over column ``text_column``, without the
+        fallback; one literal ``contains`` test per term, in match order."""
         if not self.inline:
             raise ValueError("dictionary too large to compile inline; use tag()")
         if not self.terms:
-            return F.array().cast(MATCH_TYPE)
-        tests = [F.when(F.contains(text, F.lit(t.needle)),
-                        _match(F.lit(t.ord), F.lit(t.term_pos), F.lit(t.category), F.lit(t.keyword)))
-                 for t in self.terms]
+            return f"CAST(array() AS {MATCH_TYPE})"
+        col = "`" + text_column.replace("`", "``") + "`"
+        tests = ",".join(
+            f"CASE WHEN contains({col}, {_sql_str(t.needle)}) THEN named_struct("
+            f"'ord', {t.ord}, 'term_pos', {t.term_pos}, 'category', {_sql_str(t.category)}, "
+            f"'keyword', {_sql_str(t.keyword)}) END"
+            for t in self.terms)
         # Matches are distinct terms, so removing the single null keeps every match
         # in order; array_except stays inside generated code, unlike a lambda.
-        return F.array_except(F.array(*tests), F.array(F.lit(None).cast(MATCH_TYPE[6:-1])))
+        return f"array_except(array({tests}), array(CAST(NULL AS {MATCH_TYPE[6:-1]})))"
+
+    def matches(self, text: str) -> Column:
+        """Array of matches of column ``text`` in match order, without the fallback.
+        Inline strategy only. Built as one SQL expression, so a large dictionary
+        costs one parse instead of many client calls."""
+        return F.expr(self.matches_sql(text))
 
     def tag(self, df: DataFrame, text: str, key_cols: list[str]) -> DataFrame:
         """Add ``matches`` (fallback included) to every row of ``df``.
@@ -104,7 +118,7 @@ class Tagger:
         ``key_cols`` must identify a row; they are used only by the gram join.
         """
         if self.inline:
-            return df.withColumn("matches", with_fallback(self.matches(F.col(text))))
+            return df.withColumn("matches", with_fallback(self.matches(text)))
         return self._tag_by_gram_join(df, text, key_cols)
 
     def _tag_by_gram_join(self, df: DataFrame, text: str, key_cols: list[str]) -> DataFrame:
