@@ -75,8 +75,11 @@ def merge_state(rows: DataFrame) -> DataFrame:
     One aggregation keyed by id; the winner is picked with ``min_by`` over an
     ordering struct, so no sort is needed.
     """
+    # Rows still tied after body are ordered by the remaining columns, so the
+    # winner never depends on input order.
     order = F.struct((-F.unix_micros("fetched_at")).alias("f"), (-F.col("ups").cast("long")).alias("u"),
-                     F.col("body").alias("b"))
+                     F.col("body").alias("b"), F.col("author").alias("a"), F.col("forum").alias("c"),
+                     F.col("over_18").alias("o"), F.col("created_utc").alias("t"))
     winner = F.min_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), order)
     return (rows.groupBy("id").agg(winner.alias("w"), F.sum("fetches").alias("fetches"))
             .select("id", "w.*", "fetches"))

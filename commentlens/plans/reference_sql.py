@@ -321,12 +321,12 @@ FROM r GROUP BY forum"""
 
 LATEST_COMMENT_STATE = """
 SELECT id,
-  arg_min_null(community.display_name, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body)) AS forum,
-  arg_min_null(author.name, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body)) AS author,
-  arg_min_null(body, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body)) AS body,
-  arg_min_null(ups, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body)) AS ups,
-  arg_min_null(over_18, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body)) AS over_18,
-  arg_min_null(created_utc, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body)) AS created_utc,
+  arg_min_null(community.display_name, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body, author.name IS NOT NULL, author.name, community.display_name, over_18, created_utc)) AS forum,
+  arg_min_null(author.name, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body, author.name IS NOT NULL, author.name, community.display_name, over_18, created_utc)) AS author,
+  arg_min_null(body, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body, author.name IS NOT NULL, author.name, community.display_name, over_18, created_utc)) AS body,
+  arg_min_null(ups, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body, author.name IS NOT NULL, author.name, community.display_name, over_18, created_utc)) AS ups,
+  arg_min_null(over_18, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body, author.name IS NOT NULL, author.name, community.display_name, over_18, created_utc)) AS over_18,
+  arg_min_null(created_utc, (-epoch_us(fetched_at), -CAST(ups AS BIGINT), body IS NOT NULL, body, author.name IS NOT NULL, author.name, community.display_name, over_18, created_utc)) AS created_utc,
   max(fetched_at) AS fetched_at,
   count(*) AS fetches
 FROM api_comments GROUP BY id"""

@@ -21,22 +21,27 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
 }
+# An empty string is written quoted ("") and a null as an unquoted empty field.
+# On reading, an unquoted empty field yields the parser's null marker (a NUL
+# character that text fields do not hold) and is read as null, while a quoted
+# empty field yields ''.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Replace the export at ``path`` with ``df``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back, typing its fields by position with ``schema``."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def _ddl(schema: T.StructType, text_length: int | None) -> str:
