@@ -98,13 +98,6 @@ def dictionary_coverage(terms: DataFrame, tagged: DataFrame) -> DataFrame:
                     F.coalesce("message_count", F.lit(0).cast("long")).alias("message_count")))
 
 
-def _sorted_pairs(arr: str) -> F.Column:
-    # All (a, b) with a before b in a sorted array.
-    return F.expr(
-        f"flatten(transform({arr}, (a, i) -> transform(slice({arr}, i + 2, greatest(size({arr}), 1)),"
-        f" b -> named_struct('keyword_a', a, 'keyword_b', b))))")
-
-
 def keyword_cooccurrence(tagged: DataFrame) -> DataFrame:
     """Messages in which two different keywords are both found.
 
@@ -115,9 +108,12 @@ def keyword_cooccurrence(tagged: DataFrame) -> DataFrame:
     sets = tagged.select(F.array_sort(F.array_distinct(
         F.transform(real_matches(F.col("matches")), lambda m: m["keyword"]))).alias("kw"))
     weighted = (sets.where(F.size("kw") >= 2).groupBy("kw").agg(F.count(F.lit(1)).alias("n")))
-    pairs = weighted.select(F.explode(_sorted_pairs("kw")).alias("p"), "n")
-    return (pairs.groupBy(F.col("p.keyword_a").alias("keyword_a"), F.col("p.keyword_b").alias("keyword_b"))
-            .agg(F.sum("n").alias("message_count")))
+    # Two generators over the same small set, kept when a < b: code-generated, and
+    # bounded by the square of the set size (at most the dictionary's term count).
+    pairs = (weighted.select("kw", "n", F.explode("kw").alias("keyword_a"))
+             .select("keyword_a", "n", F.explode("kw").alias("keyword_b"))
+             .where(F.col("keyword_a") < F.col("keyword_b")))
+    return pairs.groupBy("keyword_a", "keyword_b").agg(F.sum("n").alias("message_count"))
 
 
 def approx_top_keywords(tags: DataFrame, k: int = 5) -> DataFrame:

@@ -118,7 +118,10 @@ class Tagger:
         ``key_cols`` must identify a row; they are used only by the gram join.
         """
         if self.inline:
-            return df.withColumn("matches", with_fallback(self.matches(text)))
+            # The match array is a column of its own so that the fallback test and
+            # the result share one evaluation of the per-term tests.
+            return (df.withColumn("_matched", self.matches(text))
+                    .withColumn("matches", with_fallback(F.col("_matched"))).drop("_matched"))
         return self._tag_by_gram_join(df, text, key_cols)
 
     def _tag_by_gram_join(self, df: DataFrame, text: str, key_cols: list[str]) -> DataFrame:
