@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import decontaminate, language, packed_tokens, toxicity, url_rules
+from commentlens.llm import decontaminate, language, mixing, packed_tokens, simhash, toxicity, url_rules
 from commentlens.llm.tables import fold, read
 from commentlens.session import run_dir
 
@@ -56,3 +56,14 @@ def pack_and_read(docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     packed_tokens.write_packed(docs, tokenizer, folder)
     return packed_tokens.read_packed(docs.sparkSession, folder).withColumnRenamed("key", "doc_id")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of its sources, and how many copies that takes."""
+    return mixing.mix_sources(read(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and group of near-duplicates."""
+    return simhash.near_duplicate_components(read(spark, data_dir, "documents"))
