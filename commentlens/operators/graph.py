@@ -1,9 +1,8 @@
 """Iterative graph algorithms on DataFrames: connected components and PageRank.
 
 Each iteration joins the edge table with the current vertex values and runs one
-grouped aggregation. The vertex table is small next to the edges; it is
-broadcast when its counted size is within ``BROADCAST_VERTICES`` and shuffled
-otherwise. Vertex values are checkpointed to the shared checkpoint folder every
+grouped aggregation; the planner chooses how to join from measured sizes.
+Vertex values are checkpointed to the shared checkpoint folder every
 few iterations, which cuts the lineage and lets a lost executor be recovered
 from the last checkpoint. The only values brought to the driver are one
 convergence number per check.
@@ -17,45 +16,39 @@ from pyspark.sql import functions as F
 from commentlens.session import checkpoint_root
 
 CHECK_EVERY = 10
-BROADCAST_VERTICES = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    e = edges.select("src", "dst")
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """``node`` and ``component``: the smallest node (binary order) of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node (binary order) of its component, for every node.
 
-    Minimum-label propagation: each node takes the smallest label among itself
-    and its neighbours until no label changes.
+    Edges (``src``, ``dst``) are undirected. Each round ties every node's larger neighbours to the
+    smallest node around it, and then its smaller ones, which turns each component into a star in a
+    number of rounds that grows with the logarithm of its size. It ends when a round changes nothing.
     """
-    checkpoint_root(nodes.sparkSession)
-    adj = _both_ways(edges).persist()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    small = labels.count() <= BROADCAST_VERTICES
-    for _ in range(max_iterations):
-        current = _maybe_broadcast(labels, small)
-        offers = (adj.join(current.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = (new.join(_maybe_broadcast(labels.withColumnRenamed("label", "_old"), small), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    stars = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .where("src > dst").distinct().checkpoint())
+    state = None
+    while True:
+        both = _both_ways(stars)
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+        large = (both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+                 .distinct().checkpoint())
+        least = large.groupBy("src").agg(F.min("dst").alias("least"))
+        stars = (large.join(least, "src").where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+                 .unionByName(least.select("src", F.col("least").alias("dst"))).distinct().checkpoint())
+        before, state = state, stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    adj.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+    return (nodes.select("node").distinct().join(stars.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 100_000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank over an undirected graph given as (src, dst, weight) pairs.
 
     A node passes rank to its neighbours in proportion to edge weight; the rank
@@ -74,7 +67,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = verts.count()
     if n == 0:
         return verts.withColumn("rank", F.lit(0.0))
-    small = n <= BROADCAST_VERTICES
     linked = out_w.select(F.col("src").alias("node"))
     # Nodes without edges receive nothing from neighbours, so all of them hold the
     # same rank and their total (the mass spread evenly each step) follows a
@@ -84,7 +76,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     teleport = (1.0 - damping) / n
 
     def step(prev: DataFrame, dangling: float) -> DataFrame:
-        contrib = (share.join(_maybe_broadcast(prev.withColumnRenamed("node", "src"), small), "src")
+        contrib = (share.join(prev.withColumnRenamed("node", "src"), "src")
                    .select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c")))
         return (contrib.unionByName(zeros).groupBy("node").agg(F.sum("c").alias("_in"))
                 .select("node", (F.lit(teleport) + F.lit(damping) * (
@@ -92,8 +84,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     ranks = verts.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = isolated / n
-    done = 0
-    while done < max_iterations:
+    while True:
         prev = ranks
         for _ in range(CHECK_EVERY - 1):
             prev = step(prev, dangling)
@@ -102,8 +93,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         before_last = before_last.checkpoint()
         ranks = step(before_last, dangling).persist().checkpoint()
         dangling = isolated * (teleport + damping * dangling / n)
-        done += CHECK_EVERY
-        delta = (ranks.join(_maybe_broadcast(before_last.withColumnRenamed("rank", "_old"), small), "node")
+        delta = (ranks.join(before_last.withColumnRenamed("rank", "_old"), "node")
                  .select(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         if delta < tol:
             break
