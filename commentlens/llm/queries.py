@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import decontaminate, language, mixing, packed_tokens, simhash, toxicity, url_rules
+from commentlens.llm import decontaminate, language, mixing, neighbours, packed_tokens, simhash, toxicity, url_rules
 from commentlens.llm.tables import fold, read
 from commentlens.session import run_dir
 
@@ -67,3 +67,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     return simhash.near_duplicate_components(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return neighbours.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
