@@ -25,6 +25,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,13 @@ from tokenizers import Tokenizer
 
 MAGIC, BLOCK, END_ID = b"PACKTOK1", 4096, 0
 #: Ids after which a task begins its next file; one document is never split.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 #: Characters of text per task when documents are dealt out by key.
 TASK_CHARS = 32_000_000
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000
 #: Characters encoded at a time.
-ENCODE_CHARS = 4_000_000
+ENCODE_CHARS = 1_000_000
 
 
 def bits_for(vocabulary: int) -> int:
@@ -195,6 +196,12 @@ class WordTokenizer:
         return np.split(self.flat[places], after[counts[1:-1]])
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _save(folder: str, name: str, data: bytes) -> None:
     """Write under a name of this attempt's own and rename, so that a retried task leaves no part."""
     store, path = fs.FileSystem.from_uri(folder)
@@ -220,7 +227,7 @@ def write_packed(docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_i
     dealt = source.repartitionByRange(1 + chars // task_chars, "key").sortWithinPartitions("key", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = _tokenizer(tokenizer)
         bits = bits_for(words.tokenizer.get_vocab_size())
         part, files = TaskContext.get().partitionId(), []
         keys: list[int] = []
