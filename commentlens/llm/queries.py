@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import decontaminate, language, mixing, neighbours, packed_tokens, simhash, toxicity, url_rules
+from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, simhash, toxicity, url_rules
 from commentlens.llm.tables import fold, read
 from commentlens.session import run_dir
 
@@ -72,3 +72,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     return neighbours.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read(spark, data_dir, "pages"), main_text.train_main_text())
