@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, simhash, toxicity, url_rules
+from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, repeats, simhash, toxicity, url_rules
 from commentlens.llm.tables import fold, read
 from commentlens.session import run_dir
 
@@ -77,3 +77,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read(spark, data_dir, "pages"), main_text.train_main_text())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
