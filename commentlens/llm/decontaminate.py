@@ -163,5 +163,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                     (F.col("n_hit") > 0).alias("contaminated")))
 
 
-def _union_spans(spans: list) -> list[dict[str, int]]:
+def _union_spans(spans):
     return _merged([(s["first"], s["last"]) for s in spans])

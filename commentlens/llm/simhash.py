@@ -138,6 +138,7 @@ def plan_search(sample: np.ndarray, rows: int, distance: int = MAX_DISTANCE) ->
     part. For each number of parts, dynamic programming allots the thresholds by estimated cost; a
     part may be left out with threshold -1.
     """
+    sample = sample if len(sample) else np.zeros(1, np.uint64)
     best: tuple[float, list[Part]] = (float("inf"), [])
     for parts in range(1, distance + 3):
         table: dict[int, tuple[float, list[Part]]] = {0: (0.0, [])}
