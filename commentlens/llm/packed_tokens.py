@@ -41,7 +41,7 @@ FILE_IDS = 4_000_000
 #: Characters of text per task when documents are dealt out by key.
 TASK_CHARS = 32_000_000
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 #: Characters encoded at a time.
 ENCODE_CHARS = 1_000_000
 
