@@ -48,11 +48,17 @@ def reject_reason_sql(key: str, lowered: str, parsed: str) -> str:
 
     ``lowered`` names the lower-cased value and ``parsed`` its VARIANT. A value is
     one JSON object only when it parses, its top level is an object and nothing
-    but white space follows the object.
+    but white space follows the object. The parser stops after the first value, so
+    unless the first closing brace is also the last character, the text must also
+    parse as the only item of an array and as a field of an object.
     """
     as_map = f"try_variant_get({parsed}, '$', 'map<string,variant>')"
     allowed = ", ".join(f"'{f}'" for f in COMMENT_FIELDS)
-    is_object = f"({as_map} IS NOT NULL AND endswith(trim(TRAILING ' \\t\\r\\n' FROM {lowered}), '}}'))"
+    trimmed = f"trim(TRAILING ' \\t\\r\\n' FROM {lowered})"
+    items = f"try_variant_get(try_parse_json(concat('[', {lowered}, ']')), '$', 'array<variant>')"
+    alone = (f"(locate('}}', {trimmed}) = length({trimmed}) OR (coalesce(size({items}), 0) = 1 AND "
+             f"try_parse_json(concat('{{\"v\":', {lowered}, '}}')) IS NOT NULL))")
+    is_object = f"({as_map} IS NOT NULL AND endswith({trimmed}, '}}') AND {alone})"
     checks = [f"({_absent_or_null(parsed, n)} OR {_kind(parsed, n)} = 'STRING')" for n in STRING_FIELDS]
     checks += [f"({_absent_or_null(parsed, n)} OR ({_kind(parsed, n)} IN ('BIGINT', 'STRING') AND "
                f"try_variant_get({parsed}, '$.{n}', 'int') IS NOT NULL))" for n in INT_FIELDS]

@@ -61,13 +61,26 @@ def keyword_bursts(tags: DataFrame, min_count: int = 5, factor: float = 3.0,
     The window runs over per-(keyword, minute) counts, not over matches, with a
     range frame on the minute number.
     """
-    counts = keyword_minute_counts(tags).withColumn(
-        "_m", F.floor(F.unix_seconds("minute") / 60))
-    w = Window.partitionBy("keyword").orderBy("_m").rangeBetween(-lookback_minutes, -1)
-    base = F.coalesce(F.sum("match_count").over(w), F.lit(0)) / F.lit(float(lookback_minutes))
+    return _bursts(keyword_minute_counts(tags), ["keyword"], "match_count", min_count, factor, lookback_minutes)
+
+
+def _bursts(counts: DataFrame, keys: list[str], count: str, min_count: int, factor: float,
+            lookback_minutes: int) -> DataFrame:
+    w = (Window.partitionBy(*keys).orderBy(F.floor(F.unix_seconds("minute") / 60))
+         .rangeBetween(-lookback_minutes, -1))
+    base = F.coalesce(F.sum(count).over(w), F.lit(0)) / F.lit(float(lookback_minutes))
     return (counts.withColumn("baseline", base)
-            .where((F.col("match_count") >= min_count) & (F.col("match_count") >= factor * F.col("baseline")))
-            .select("keyword", "minute", "match_count", "baseline"))
+            .where((F.col(count) >= min_count) & (F.col(count) >= factor * F.col("baseline")))
+            .select(*keys, "minute", count, "baseline"))
+
+
+def forum_trend_alerts(tags: DataFrame, min_count: int = 3, factor: float = 3.0,
+                       lookback_minutes: int = 60) -> DataFrame:
+    """Bursts per forum, counting each comment once however often it was delivered."""
+    comments = tags.select("forum", "keyword", timefmt.minute_of(F.col("timestamp")).alias("minute"),
+                           F.lower("comment_id").alias("comment")).distinct()
+    counts = comments.groupBy("forum", "keyword", "minute").agg(F.count(F.lit(1)).alias("comment_count"))
+    return _bursts(counts, ["forum", "keyword"], "comment_count", min_count, factor, lookback_minutes)
 
 
 def vote_stats_by_category(tagged: DataFrame) -> DataFrame:
@@ -105,8 +118,9 @@ def keyword_cooccurrence(tagged: DataFrame) -> DataFrame:
     generated once per distinct set (weighted by its message count), not once
     per message.
     """
-    sets = tagged.select(F.array_sort(F.array_distinct(
-        F.transform(real_matches(F.col("matches")), lambda m: m["keyword"]))).alias("kw"))
+    # The one-element explode keeps the optimizer from repeating the term tests.
+    sets = tagged.select(F.explode(F.array(F.array_sort(F.array_distinct(
+        F.transform(real_matches(F.col("matches")), lambda m: m["keyword"]))))).alias("kw"))
     weighted = (sets.where(F.size("kw") >= 2).groupBy("kw").agg(F.count(F.lit(1)).alias("n")))
     # Two generators over the same small set, kept when a < b: code-generated, and
     # bounded by the square of the set size (at most the dictionary's term count).

@@ -139,3 +139,19 @@ def over18_share_by_forum(state: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments"),
                  F.count(F.when(F.col("over_18"), F.lit(1))).alias("flagged"))
             .withColumn("share", F.col("flagged") / F.col("comments")))
+
+
+#: A dollar sign and 1 to 5 letters, standing alone.
+TICKER = r"(?<![\p{L}\p{N}$])\$([A-Za-z]{1,5})(?![\p{L}\p{N}])"
+
+
+def ticker_mentions(state: DataFrame) -> DataFrame:
+    """Comments and authors per UTC day and stock ticker mentioned, and the change in
+    comments from the calendar day before (0 there if it had none)."""
+    tickers = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(TICKER), 1), F.upper))
+    daily = (state.select(timefmt.utc_date_of(F.col("created_utc")).alias("day"), "author",
+                          F.explode(tickers).alias("ticker"))
+             .groupBy("day", "ticker").agg(F.count(F.lit(1)).alias("comments"),
+                                           F.count_distinct("author").alias("authors")))
+    before = Window.partitionBy("ticker").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    return daily.withColumn("change", F.col("comments") - F.coalesce(F.sum("comments").over(before), F.lit(0)))

@@ -2,9 +2,10 @@
 
 A group's values are first counted in fine, order-preserving logarithmic bins
 (one partial aggregation). The running count over the bins of each group (a
-window over bin counts, not values) locates the bin holding the wanted rank, and
-only that bin's distinct values are counted and ranked. No task ever holds a
-whole group, however skewed the groups are.
+window over bin counts, not values) locates the bin holding the wanted rank. That
+bin is cut into even bins in the same way, and only the distinct values of the one
+that holds the rank are counted and ranked. No task ever holds a whole group,
+however skewed the groups are.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS_PER_OCTAVE = 64
+EVEN_BINS = 4096
 
 
 def _bin(v: Column) -> Column:
@@ -37,7 +39,15 @@ def kth_smallest(values: DataFrame, group: list[str], value: str, ranks: DataFra
     hist = binned.groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("n")).join(ranks, group)
     target = _locate(hist, group, "_bin", rank).select(
         *group, "_bin", (F.col(rank) - F.col("_start")).alias("_k"))
-    distinct = (binned.join(target, [*group, "_bin"])
+    inside = binned.join(target, [*group, "_bin"]).drop("_bin")
+    edges = inside.groupBy(*group).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    width = F.greatest(F.col("_high") - F.col("_low"), F.lit(1e-300))
+    even = inside.join(edges, group).withColumn(
+        "_even", F.floor((F.col(value) - F.col("_low")) / width * EVEN_BINS))
+    counts = even.groupBy(*group, "_k", "_even").agg(F.count(F.lit(1)).alias("n"))
+    narrow = _locate(counts, group, "_even", "_k").select(
+        *group, "_even", (F.col("_k") - F.col("_start")).alias("_k"))
+    distinct = (even.drop("_k").join(narrow, [*group, "_even"])
                 .groupBy(*group, "_k", value).agg(F.count(F.lit(1)).alias("n")))
     return _locate(distinct, group, value, "_k").select(*group, value)
 

@@ -44,7 +44,7 @@ def max_row_key(cells: DataFrame) -> Column:
     """Scalar column: the largest all-digit row key in ``cells`` as a number, or 0."""
     digits = F.col("row_key").rlike("^[0-9]+$")
     return (cells.where(digits)
-            .select(F.coalesce(F.max(F.col("row_key").try_cast("long")), F.lit(0).cast("long")))
+            .select(F.coalesce(F.max(F.col("row_key").try_cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")))
             .scalar())
 
 

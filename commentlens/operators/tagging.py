@@ -5,22 +5,13 @@ word boundaries, once however often it occurs). Matches are ordered by the
 dictionary's ``ord`` and then the term's position; a text without matches gets the
 single fallback pair (General, general).
 
-Two strategies, chosen by the measured size of the dictionary:
-
-* **Inline** (the normal case, a dictionary of at most ``MAX_INLINE_TERMS``
-  terms): the terms are read once, checked for size, and compiled into the plan
-  as literal ``contains`` tests. Messages are never shuffled and the test runs
-  inside whole-stage code generation; this is a map-only plan for batch and
-  streaming alike.
-* **Gram join** (larger dictionaries): terms are joined to messages on their
-  leading character q-gram with a shuffle equi-join, candidates are verified with
-  ``contains``, and matches are gathered per message. Nothing is collected.
+The dictionary's terms are packed into one row that is joined to every message,
+so dictionaries of any size take the same path in batch and streaming plans, and
+messages are never shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +19,6 @@ from commentlens.operators import dictionary as D
 
 GENERAL_CATEGORY = "General"
 GENERAL_KEYWORD = "general"
-MAX_INLINE_TERMS = 2000
-GRAM = 4
 
 # A match names the dictionary term (ord, term_pos) and its category and keyword;
 # the fallback pair has no term.
@@ -55,20 +44,6 @@ def with_fallback(matches: Column) -> Column:
     return F.when(F.size(matches) == 0, fallback()).otherwise(matches)
 
 
-def _sql_str(value: str) -> str:
-    # A SQL string literal holding ``value`` exactly.
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-@dataclass(frozen=True)
-class Term:
-    ord: int
-    term_pos: int
-    category: str
-    keyword: str
-    needle: str
-
-
 def prepared_terms(dictionary: DataFrame) -> DataFrame:
     """Match terms with their lower-cased needle, in match order."""
     return (D.terms(dictionary)
@@ -77,83 +52,17 @@ def prepared_terms(dictionary: DataFrame) -> DataFrame:
 
 
 class Tagger:
-    """A dictionary read once and compiled into a tagging plan."""
-
-    def __init__(self, dictionary: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
-        self._terms_df = prepared_terms(dictionary)
-        # One bounded read decides the strategy: at most max_inline_terms + 1 rows
-        # ever reach the driver.
-        rows = self._terms_df.orderBy("ord", "term_pos").limit(max_inline_terms + 1).collect()
-        self.inline = len(rows) <= max_inline_terms
-        self.terms: list[Term] = []
-        if self.inline:
-            self.terms = [Term(r.ord, r.term_pos, r.category, r.keyword, r.needle) for r in rows]
-
-    def matches_sql(self, text_column: str) -> str:
-        """SQL text of the match array over column ``text_column``, without the
-        fallback; one literal ``contains`` test per term, in match order."""
-        if not self.inline:
-            raise ValueError("dictionary too large to compile inline; use tag()")
-        if not self.terms:
-            return f"CAST(array() AS {MATCH_TYPE})"
-        col = "`" + text_column.replace("`", "``") + "`"
-        tests = ",".join(
-            f"CASE WHEN contains({col}, {_sql_str(t.needle)}) THEN named_struct("
-            f"'ord', {t.ord}, 'term_pos', {t.term_pos}, 'category', {_sql_str(t.category)}, "
-            f"'keyword', {_sql_str(t.keyword)}) END"
-            for t in self.terms)
-        # Matches are distinct terms, so removing the single null keeps every match
-        # in order; array_except stays inside generated code, unlike a lambda.
-        return f"array_except(array({tests}), array(CAST(NULL AS {MATCH_TYPE[6:-1]})))"
-
-    def matches(self, text: str) -> Column:
-        """Array of matches of column ``text`` in match order, without the fallback.
-        Inline strategy only. Built as one SQL expression, so a large dictionary
-        costs one parse instead of many client calls."""
-        return F.expr(self.matches_sql(text))
-
-    def tag(self, df: DataFrame, text: str, key_cols: list[str]) -> DataFrame:
-        """Add ``matches`` (fallback included) to every row of ``df``.
-
-        ``key_cols`` must identify a row; they are used only by the gram join.
-        """
-        if self.inline:
-            # The match array is a column of its own so that the fallback test and
-            # the result share one evaluation of the per-term tests.
-            return (df.withColumn("_matched", self.matches(text))
-                    .withColumn("matches", with_fallback(F.col("_matched"))).drop("_matched"))
-        return self._tag_by_gram_join(df, text, key_cols)
-
-    def _tag_by_gram_join(self, df: DataFrame, text: str, key_cols: list[str]) -> DataFrame:
-        terms = self._terms_df.withColumn("len", F.length("needle"))
-        long_terms = terms.where(F.col("len") >= GRAM).withColumn(
-            "gram", F.substring("needle", 1, GRAM))
-        short_terms = terms.where(F.col("len") < GRAM)
-        # Distinct q-grams of each text, then an equi-join on the gram; AQE splits
-        # hot grams across tasks.
-        grams = (df.select(*key_cols, F.col(text).alias("_text"))
-                 .where(F.col("_text").isNotNull())
-                 .select(*key_cols, "_text",
-                         F.explode(F.array_distinct(F.transform(
-                             F.sequence(F.lit(1), F.greatest(F.length("_text") - GRAM + 1, F.lit(1))),
-                             lambda i: F.substring(F.col("_text"), i, GRAM)))).alias("gram")))
-        long_hits = (grams.join(long_terms, "gram")
-                     .where(F.contains(F.col("_text"), F.col("needle")))
-                     .select(*key_cols, "ord", "term_pos", "category", "keyword"))
-        # Short terms cannot be found through a full gram; they are few by nature
-        # (bounded by the number of strings shorter than the gram), so they join on
-        # a containment test against a broadcast of their checked size.
-        short_count = short_terms.count()
-        if short_count > MAX_INLINE_TERMS:
-            raise ValueError(f"{short_count} terms shorter than {GRAM} characters")
-        texts = df.select(*key_cols, F.col(text).alias("_text")).where(F.col("_text").isNotNull())
-        short_hits = (texts.join(F.broadcast(short_terms), F.contains(F.col("_text"), F.col("needle")))
-                      .select(*key_cols, "ord", "term_pos", "category", "keyword"))
-        hits = long_hits.unionByName(short_hits).dropDuplicates([*key_cols, "ord", "term_pos"])
-        gathered = (hits.groupBy(*key_cols)
-                    .agg(F.array_sort(F.collect_list(
-                        F.struct("ord", "term_pos", "category", "keyword"))).alias("_hits"))
-                    .select(*key_cols, F.col("_hits").cast(MATCH_TYPE).alias("_m")))
-        out = df.join(gathered, key_cols, "left")
-        return out.withColumn("matches", with_fallback(F.coalesce("_m", F.array().cast(MATCH_TYPE)))
-                              ).drop("_m")
+    """A dictionary packed for tagging."""
+
+    def __init__(self, dictionary: DataFrame):
+        terms = prepared_terms(dictionary)
+        self._packed = terms.agg(F.array_sort(F.collect_list(F.struct(*terms.columns))).alias("_terms"))
+
+    def tag(self, df: DataFrame, text: str) -> DataFrame:
+        """Add ``matches`` over column ``text`` (fallback included) to every row of ``df``."""
+        found = F.transform(F.filter("_terms", lambda t: F.contains(F.col(text), t["needle"])),
+                            lambda t: _match(t["ord"], t["term_pos"], t["category"], t["keyword"]))
+        # The found terms are a column of their own, so that the fallback test and the
+        # result share one evaluation.
+        return (df.crossJoin(self._packed).select(*df.columns, found.alias("_matched"))
+                .select(*df.columns, with_fallback(F.col("_matched")).alias("matches")))

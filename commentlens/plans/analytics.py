@@ -9,6 +9,7 @@ from commentlens.operators import analytics as A
 from commentlens.operators import dictionary as D
 from commentlens.operators import graph as G
 from commentlens.plans import tagging as TG
+from commentlens.session import stored
 from commentlens.sources import tables
 
 
@@ -41,6 +42,11 @@ def keyword_bursts(spark: SparkSession, data_dir: str, min_count: int = 5, facto
     return A.keyword_bursts(_tags(spark, data_dir), min_count, factor, lookback_minutes)
 
 
+def forum_trend_alerts(spark: SparkSession, data_dir: str, min_count: int = 3, factor: float = 3.0,
+                       lookback_minutes: int = 60) -> DataFrame:
+    return A.forum_trend_alerts(_tags(spark, data_dir), min_count, factor, lookback_minutes)
+
+
 def vote_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.vote_stats_by_category(TG.tagged_messages(spark, data_dir))
 
@@ -69,7 +75,7 @@ def _keyword_nodes(tagged: DataFrame) -> DataFrame:
 
 
 def keyword_graph_components(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
-    tagged = TG.tagged_messages(spark, data_dir).persist()
+    tagged = stored(TG.tagged_messages(spark, data_dir).select("matches"), "keyword_graph")
     edges = (A.keyword_cooccurrence(tagged).where(F.col("message_count") >= min_count)
              .select(F.col("keyword_a").alias("src"), F.col("keyword_b").alias("dst")))
     cc = G.connected_components(_keyword_nodes(tagged), edges)
@@ -77,7 +83,7 @@ def keyword_graph_components(spark: SparkSession, data_dir: str, min_count: int
 
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = TG.tagged_messages(spark, data_dir).persist()
+    tagged = stored(TG.tagged_messages(spark, data_dir).select("matches"), "keyword_graph")
     edges = A.keyword_cooccurrence(tagged).select(
         F.col("keyword_a").alias("src"), F.col("keyword_b").alias("dst"),
         F.col("message_count").cast("double").alias("weight"))

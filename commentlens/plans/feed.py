@@ -55,6 +55,10 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.approx_delay_quantiles(tables.feed(spark, data_dir))
 
 
+def ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.ticker_mentions(latest_comment_state(spark, data_dir))
+
+
 def over18_share_by_forum(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.over18_share_by_forum(latest_comment_state(spark, data_dir))
 
@@ -71,16 +75,15 @@ def forum_links(feed: DataFrame) -> DataFrame:
     """Forum pairs (src < dst) with the number of distinct authors who posted in both.
 
     Authors are grouped by their set of forums first, so pairs are produced once
-    per distinct forum set, weighted by its author count.
+    per distinct forum set, weighted by its author count, and one row each.
     """
     per_author = (feed.where(F.col("author.name").isNotNull())
                   .groupBy(F.col("author.name").alias("a"))
                   .agg(F.array_sort(F.collect_set(F.col("community.display_name"))).alias("fs")))
     sets = per_author.where(F.size("fs") >= 2).groupBy("fs").agg(F.count(F.lit(1)).alias("n"))
-    pairs = sets.select(F.explode(F.expr(
-        "flatten(transform(fs, (a, i) -> transform(slice(fs, i + 2, greatest(size(fs), 1)),"
-        " b -> named_struct('src', a, 'dst', b))))")).alias("p"), "n")
-    return pairs.groupBy("p.src", "p.dst").agg(F.sum("n").alias("shared"))
+    pairs = (sets.select("fs", "n", F.explode("fs").alias("src"))
+             .select("src", "n", F.explode("fs").alias("dst")).where("src < dst"))
+    return pairs.groupBy("src", "dst").agg(F.sum("n").alias("shared"))
 
 
 def forum_author_components(spark: SparkSession, data_dir: str, min_shared: int = 20) -> DataFrame:

@@ -20,7 +20,7 @@ from commentlens.operators import reports as R
 from commentlens.operators import store as S
 from commentlens.plans import reports as RP
 from commentlens.plans import tagging as TG
-from commentlens.session import run_dir
+from commentlens.session import checkpoint_root, run_dir, stored
 from commentlens.sources import export, tables, topic
 from commentlens.streaming import feed as SF
 from commentlens.streaming import tagging as ST
@@ -106,10 +106,10 @@ def batch_retag(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Re-tag the whole message log in one batch, overwriting the analysis table
     partition by partition of event date; rejects go to a quarantine folder."""
     out = out or run_dir(spark, "batch_retag")
-    classified = M.classify(tables.messages(spark, data_dir))
+    classified = stored(M.classify(tables.messages(spark, data_dir)), "batch_retag")
     rows = ST.tagged_rows(classified, TG.tagger(spark, data_dir)).withColumn(
         "event_date", timefmt.utc_date_of(F.col("timestamp")))
-    (rows.repartition("event_date").write.mode("overwrite")
+    (rows.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(f"{out}/analysis"))
     (classified.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "reason")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
@@ -117,18 +117,18 @@ def batch_retag(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return spark.read.schema(schema).parquet(f"{out}/analysis")
 
 
-def analysis_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Put the tagged message log into the tag store and scan the store back.
 
-    The store (created from the existing cells when absent) is an append-only
+    ``store`` is the folder of the store's cells; by default a new one is made. A
+    store that does not exist yet begins with the cells in ``data_dir``. It is an append-only
     cell table; new cells carry a newer version, and the scan resolves the
     newest cell per row key and field.
     """
-    store = f"{run_dir(spark, 'analysis_store')}/cells"
-    existing = tables.cells(spark, data_dir)
-    existing.write.mode("errorifexists").parquet(store)
+    store = store or f"{run_dir(spark, 'analysis_store')}/cells"
+    tables.cells(spark, data_dir).write.mode("ignore").parquet(store)
     current = spark.read.schema(schemas.ANALYSIS_CELLS).parquet(store)
-    new_rows = TG.new_store_rows(spark, data_dir)
+    new_rows = TG.new_store_rows(spark, data_dir, current)
     S.put(current, new_rows).select(*schemas.ANALYSIS_CELLS.names).write.mode("append").parquet(store)
     return S.cells_to_rows(spark.read.schema(schemas.ANALYSIS_CELLS).parquet(store))
 
@@ -161,17 +161,19 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_delimited(spark, path, schemas.RESULT)
 
 
+def serving_location(spark: SparkSession, table: str) -> str:
+    """The one folder of a serving table, the same for every run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/commentlens/serving/{table}"
+
+
 def jdbc_refresh(spark: SparkSession, data_dir: str, jdbc_url: str | None = None) -> DataFrame:
     """Replace the serving count table's rows with the category counts, keeping the
     table's definition, and read it back."""
-    base = run_dir(spark, "jdbc_refresh")
     table = "serving_category_counts"
-    if not jdbc_url:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
     counts = RP.category_counts(spark, data_dir)
     for _ in range(2):
         out = export.refresh_serving_table(spark, counts, table, schemas.SERVING_COUNT,
-                                           location=f"{base}/{table}", jdbc_url=jdbc_url)
+                                           location=serving_location(spark, table), jdbc_url=jdbc_url)
     return out
 
 
@@ -180,16 +182,13 @@ def serving_refresh(spark: SparkSession, data_dir: str, jdbc_url: str | None = N
     second load replaces the first."""
     base = run_dir(spark, "serving_refresh")
     results_path, counts_path = export_reports(spark, data_dir, f"{base}/exports")
-    if not jdbc_url:
-        for t in ("serving_results", "serving_counts"):
-            spark.sql(f"DROP TABLE IF EXISTS {t}")
     for _ in range(2):
         served = export.refresh_serving_table(
             spark, export.read_delimited(spark, results_path, schemas.RESULT), "serving_results",
-            schemas.RESULT, location=f"{base}/serving_results", jdbc_url=jdbc_url)
+            schemas.RESULT, location=serving_location(spark, "serving_results"), jdbc_url=jdbc_url)
         export.refresh_serving_table(
             spark, export.read_delimited(spark, counts_path, schemas.COUNT), "serving_counts",
-            schemas.SERVING_COUNT, location=f"{base}/serving_counts", jdbc_url=jdbc_url)
+            schemas.SERVING_COUNT, location=serving_location(spark, "serving_counts"), jdbc_url=jdbc_url)
     return served
 
 
@@ -203,12 +202,29 @@ def message_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.decode(topic.read(spark, path))
 
 
+def topic_ingest(spark: SparkSession, data_dir: str, name: str = "forum-comments", out: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land every record of the topic ``name`` once in a message log, unchanged.
+
+    The topic is read as a stream; running again with the same ``out`` continues
+    after the last landed record.
+    """
+    out = out or run_dir(spark, "topic_ingest")
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
+    records = topic.subscribe(spark, name, "parquet", tables.table_path(data_dir, "messages"), options)
+    query = (records.writeStream.format("parquet").option("path", f"{out}/messages")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(records.schema).parquet(f"{out}/messages")
+
+
 def feed_to_topic(spark: SparkSession, data_dir: str, since: float = FD.COLLECTION_START) -> DataFrame:
     """Publish new comments of watched forums as keyed messages; return what was written."""
     path = f"{run_dir(spark, 'feed_to_topic')}/topic"
     msgs = SF.publishable(tables.feed(spark, data_dir), tables.forums(spark, data_dir), since)
-    msgs.write.mode("overwrite").parquet(path)
-    return spark.read.schema(msgs.schema).parquet(path)
+    topic.write(msgs.withColumnRenamed("message_key", "key"), path)
+    return (spark.read.schema(msgs.withColumnRenamed("message_key", "key").schema).parquet(path)
+            .withColumnRenamed("key", "message_key"))
 
 
 # ---- incremental count table ----------------------------------------------------

@@ -1,7 +1,7 @@
 """Jobs over the message log: acceptance, tagging and the analysis rows they feed.
 
 Each job takes the session and the folder holding the input tables and returns a
-DataFrame; nothing is collected except the size-checked dictionary.
+DataFrame; nothing is collected.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from commentlens.operators import messages as M
 from commentlens.operators import sequence
 from commentlens.operators import store as S
 from commentlens.operators.tagging import Tagger
+from commentlens.session import stored
 from commentlens.sources import tables
 
 
@@ -24,7 +25,7 @@ def tagger(spark: SparkSession, data_dir: str) -> Tagger:
 def tag_accepted(accepted: DataFrame, tg: Tagger, text: str = "lowered") -> DataFrame:
     """Accepted messages with ``matches`` over ``text`` (the whole lower-cased value
     by default)."""
-    return tg.tag(accepted, text, ["partition", "offset"])
+    return tg.tag(accepted, text)
 
 
 def tagged_messages(spark: SparkSession, data_dir: str, by_body: bool = False) -> DataFrame:
@@ -87,15 +88,17 @@ def analysis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_keys(spark: SparkSession, data_dir: str, block_size: int = sequence.BLOCK_SIZE) -> DataFrame:
-    acc = M.accepted(tables.messages(spark, data_dir)).select("partition", "offset")
+    acc = stored(M.accepted(tables.messages(spark, data_dir)).select("partition", "offset"), "row_keys")
     return S.with_row_keys(acc, tables.cells(spark, data_dir), block_size).select(
         "partition", "offset", "row_key")
 
 
-def new_store_rows(spark: SparkSession, data_dir: str, block_size: int = sequence.BLOCK_SIZE) -> DataFrame:
-    """Analysis rows of the message log, numbered after the store's highest row key."""
-    rows = S.analysis_rows(tagged_messages(spark, data_dir))
-    return S.with_row_keys(rows, tables.cells(spark, data_dir), block_size)
+def new_store_rows(spark: SparkSession, data_dir: str, cells: DataFrame | None = None,
+                   block_size: int = sequence.BLOCK_SIZE) -> DataFrame:
+    """Analysis rows of the message log, numbered after the highest row key of the
+    store's ``cells`` (by default those in ``data_dir``)."""
+    rows = stored(S.analysis_rows(tagged_messages(spark, data_dir)), "store_rows")
+    return S.with_row_keys(rows, tables.cells(spark, data_dir) if cells is None else cells, block_size)
 
 
 def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

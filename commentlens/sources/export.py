@@ -24,6 +24,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",  # else carriage returns inside fields would be read as line ends
     "encoding": "UTF-8",
 }
 # An empty string is written quoted ("") and a null as an unquoted empty field.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from commentlens import schemas
 
@@ -29,11 +30,15 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(data_dir, name)
+    return stream_files(reader.format("parquet"), table_path(data_dir, name))
+
+
+def stream_files(reader: DataStreamReader, path: str) -> DataFrame:
+    """Stream the files of a table, which may be a folder or a single file."""
     if os.path.isfile(path):
         # A table kept as a single file: watch its folder for that file name.
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ the same (key, value) columns stands in for it where no broker is reachable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens import schemas
+from commentlens.sources.tables import stream_files
 
 
 def encode_value() -> Column:
@@ -51,3 +52,22 @@ def read(spark, path: str | None = None, fmt: str = "parquet", options: dict | N
         reader = reader.option(k, v)
     df = reader.load(path) if path else reader.load()
     return df.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def subscribe(spark: SparkSession, name: str, fmt: str = "kafka", path: str | None = None,
+              options: dict | None = None) -> DataFrame:
+    """The records of topic ``name`` from its start as a stream: key and value as
+    text, topic, partition, offset and ``published_at``, ready for tagging.
+
+    With ``fmt="kafka"``, ``options`` name the brokers. Another format reads a
+    folder (or file) of records with these columns.
+    """
+    if fmt == "kafka":
+        reader = (spark.readStream.format("kafka").option("subscribe", name)
+                  .option("startingOffsets", "earliest").options(**(options or {})))
+        records = reader.load().withColumnRenamed("timestamp", "published_at")
+    else:
+        reader = spark.readStream.schema(schemas.TABLES["messages"]).options(**(options or {}))
+        records = stream_files(reader.format(fmt), path).where(F.col("topic") == name)
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition",
+                          "offset", "published_at")

@@ -15,7 +15,6 @@ from commentlens.operators import messages as M
 from commentlens.operators import quantiles as Q
 from commentlens.operators import sequence
 from commentlens.operators import store as S
-from commentlens.operators.tagging import Tagger
 from commentlens.plans import analytics, feed, models, pipeline, reports, tagging
 from commentlens.session import run_dir
 from commentlens.sources import export, tables
@@ -37,15 +36,6 @@ def test_every_message_is_accepted_or_rejected_once(spark, odd_dir):
     assert acc.join(rej, ["partition", "offset"]).count() == 0
 
 
-def test_gram_join_tagging_equals_inline(spark, odd_dir):
-    acc = M.accepted(tables.messages(spark, odd_dir))
-    dictionary = tables.dictionary(spark, odd_dir)
-    inline = Tagger(dictionary).tag(acc, "lowered", ["partition", "offset"])
-    joined = Tagger(dictionary, max_inline_terms=0).tag(acc, "lowered", ["partition", "offset"])
-    pick = ["partition", "offset", "matches"]
-    assert rows(inline.select(*pick)) == rows(joined.select(*pick))
-
-
 def test_key_runs_do_not_depend_on_block_size(spark, odd_dir):
     msgs = tables.messages(spark, odd_dir)
     assert rows(sequence.key_runs(msgs, block_size=7)) == rows(sequence.key_runs(msgs))
@@ -99,8 +89,8 @@ def test_counts_sum_to_result_rows_when_lists_align(spark, sf_small):
 
 
 def test_csv_round_trip_keeps_odd_values(spark):
-    # Made-up rows holding separators, quotes, empty strings, nulls, spaces and a newline.
-    data = [("a;b", "", None, ' p ', 1.704067207e9), ('q"uote', "x\ny", "\\", "", None),
+    # Made-up rows holding separators, quotes, empty strings, nulls, spaces and line ends.
+    data = [("a;b", "", None, ' p ', 1.704067207e9), ("a\rb", "x\r\ny", "\r", "\n", 1.0), ('q"uote', "x\ny", "\\", "", None),
             (None, "tab\there", "é😀", "end\\", 0.1)]
     df = spark.createDataFrame(data, schemas.RESULT)
     path = f"{run_dir(spark, 'test_csv')}/out"
@@ -270,5 +260,6 @@ def test_volume_forecast_beats_flat_mean_on_held_out_day(spark, sf_mid):
     fc = MD.volume_forecast(history).toPandas()
     actual = vol.where(F.col("_day") == last).toPandas()
     merged = fc.merge(actual[["forum", "hour", "comments"]], on=["forum", "hour"], how="left").fillna(0)
+    assert (fc.groupby("forum").hour.nunique() == 24).all()
     flat = merged.groupby("forum").forecast.transform("mean")
-    assert (merged.forecast - merged.comments).abs().mean() <= (flat - merged.comments).abs().mean() + 0.5
+    assert (merged.forecast - merged.comments).abs().mean() <= (flat - merged.comments).abs().mean()
