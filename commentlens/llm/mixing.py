@@ -13,12 +13,13 @@ its target.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.llm.tables import stored
+from commentlens.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bins of the two histograms that find each source's cut.
@@ -90,6 +91,8 @@ def solve_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         state = state.drop("off")
         if worst is None or worst < TOLERANCE:
             return state
+        if math.isnan(worst):
+            raise ArithmeticError("no rates meet the targets")
 
 
 def _cut(rows: DataFrame, bin_: str, need: str, whole: bool) -> DataFrame:
@@ -122,7 +125,9 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
              .withColumn("order", F.when(part > 1e-6, even / part) * COARSE)
              .withColumn("coarse", F.floor("order")).drop("a", "b", "mean"))
     rated = stored(rated, "mixing")
-    need = (rated.groupBy("source").agg((F.max("target") - F.sum(F.col("base") * F.col("size"))).alias("need")))
+    # Tables with a row per source are stored, so that the planner knows that they are small.
+    need = stored(rated.groupBy("source").agg(
+        (F.max("target") - F.sum(F.col("base") * F.col("size"))).alias("need")), "mixing")
     open_ = _same_source(rated.where(F.col("order") < 4 * COARSE), need)
     coarse = stored(_cut(open_, "coarse", "need", whole=True), "mixing")
     edge = (_same_source(open_.withColumnRenamed("coarse", "_coarse"), coarse).where("_coarse = coarse")
@@ -130,7 +135,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
             .withColumn("rest", F.col("need") - F.col("before")).drop("before"))
     cuts = _same_source(coarse.select("source", F.col("coarse").alias("_coarse")),
                         _cut(edge, "fine", "rest", whole=False).drop("before"), "left")
-    cuts = cuts.select("source", (F.col("_coarse") + F.coalesce(F.col("fine") / FINE, F.lit(1.0))).alias("cut"))
+    cuts = stored(cuts.select(
+        "source", (F.col("_coarse") + F.coalesce(F.col("fine") / FINE, F.lit(1.0))).alias("cut")), "mixing")
     # Without a cut, all documents below the range that was searched are needed.
     more = F.coalesce(F.col("order") < F.coalesce("cut", F.lit(4.0 * COARSE)), F.lit(False)).cast("long")
     return (_same_source(rated, cuts, "left").withColumn("copies", F.col("base") + more)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.tables import pieces, stored
+from commentlens.llm.tables import pieces
+from commentlens.session import stored
 
 CURVES, DIRECTIONS, BITS = 16, 8, 6
 #: A curve has as many slabs as keep this many vectors in each, and this many at most. More slabs

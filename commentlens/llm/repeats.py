@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.suffix_array import repeated_windows
-from commentlens.llm.tables import pieces, stored
+from commentlens.llm.tables import pieces
+from commentlens.session import stored
 
 SIZE, ANCHOR = 200, 32
 #: Bytes hashed at once; longer texts are hashed in pieces that overlap.

@@ -8,14 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.session import run_dir
 from commentlens.sources.tables import table_path
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-#: Bytes that end a word when text is cut at ASCII white space.
-ASCII_SPACE = b" \t\n\v\f\r"
-
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` below ``data_dir``, for jobs whose Python workers import this package."""
@@ -24,13 +20,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared run folder and read back, which cuts its lineage."""
-    path = f"{run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: Column) -> Column:
     """The training fold of a key: crc32 of its decimal text, modulo 3."""
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(3))
