@@ -26,6 +26,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -120,19 +121,23 @@ class _Index(dict):
 
 
 class WordTokenizer:
-    """Encodes texts with a byte-level tokenizer, each distinct word once; ``end_id`` ends a text.
+    """Encodes texts with a byte-level tokenizer, each distinct piece once; ``end_id`` ends a text.
 
     Such a tokenizer never joins what stands before a space and a visible character with what comes
-    after, so the ids of a text are those of its pieces cut there. A text that spells one of the
-    tokenizer's own marks is encoded in one piece.
+    after, nor a Latin word with a full stop, comma or line end, so the ids of a text are those of its
+    pieces cut there. A piece stands for the text after a space, or begins with ``BARE`` where there was
+    none. A text that spells one of the tokenizer's own marks, or holds ``BARE``, is one piece.
     """
 
-    CUT, LOOSE_SPACE = re.compile(r"(?= \S)"), re.compile(r" (?!\S)")
+    BARE = "\x01"
+    CUT, LOOSE_SPACE = re.compile(r"(?= \S)"), re.compile(r"[ \n](?!\S)")
+    WORD_END = re.compile(r"([.,])(?<=[A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f].)(?=[ \n]|\Z)")
 
     def __init__(self, path: str, end_id: int = END_ID):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = re.compile("|".join(map(re.escape, marks)) or r"(?!)")
+        self.whole = re.compile("|".join(map(re.escape, [self.BARE, *marks])))
         self.end_id = end_id
         #: Whether a token begins with a space, by id; the byte-level alphabet writes it as U+0120.
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -145,39 +150,40 @@ class WordTokenizer:
         self.index[None] = 0
         self.flat, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])
 
+    def _joined_ids(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of many pieces at once, told apart by the space that each begins with."""
+        texts = ["".join(" " + w for w in words[k:k + 1000]) for k in range(0, len(words), 1000)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(e.ids, np.uint32) for e in found]])
+        return np.split(ids, np.flatnonzero(self.spaced[ids])[1:]) if words else []
+
     def _learn(self) -> None:
-        """Looks up the new pieces: plain words many at a time, told apart by the space they begin with."""
+        """Looks up the ids of new pieces."""
         new, self.index.new = self.index.new, []
-        plain = [isinstance(p, str) and " " not in p for p in new]
-        words = [p for p, ok in zip(new, plain) if ok]
-        texts = ["".join(" " + w for w in words[k:k + 1000]) for k in range(0, len(words), 1000)]
-        rest = [p[0] if isinstance(p, tuple) else " " + p for p, ok in zip(new, plain) if not ok]
-        found = [np.array(e.ids, np.uint32) for e in
-                 self.tokenizer.encode_batch_fast(texts + rest, add_special_tokens=False)]
-        joined = np.concatenate([np.zeros(0, np.uint32), *found[:len(texts)]])
-        firsts = np.flatnonzero(self.spaced[joined])
-        sizes = np.zeros(len(new), np.int64)
-        sizes[np.array(plain, bool)] = np.diff(np.append(firsts, len(joined)))
-        sizes[~np.array(plain, bool)] = [len(f) for f in found[len(texts):]]
-        ends = np.cumsum(sizes)
-        flat = np.zeros(int(sizes.sum()), np.uint32)
-        of_word = np.repeat(np.array(plain, bool), sizes)
-        flat[of_word] = joined
-        flat[~of_word] = np.concatenate([np.zeros(0, np.uint32), *found[len(texts):]])
-        self.flat, self.ends = np.concatenate([self.flat, flat]), np.concatenate([self.ends, self.ends[-1] + ends])
-
-    def _pieces(self, text: str) -> list:
-        """Pieces after a space, without it; what begins the text is kept apart as a tuple."""
-        if not text:
-            return []
-        if self.marks.search(text):
-            return [(text,)]
+        ids: list = [None] * len(new)
+        joined, bare = [], []
+        for k, piece in enumerate(new):
+            if piece.isascii() and piece.isalpha():  # the model needs no preparation of plain words
+                ids[k] = [t.id for t in self.model.tokenize("\u0120" + piece)]
+            elif piece[:1] == self.BARE or not piece or " " in piece:
+                bare.append(k)
+            else:
+                joined.append(k)
+        for k, found in zip(joined, self._joined_ids([new[k] for k in joined])):
+            ids[k] = found
+        texts = [new[k][1:] if new[k][:1] == self.BARE else " " + new[k] for k in bare]
+        for k, found in zip(bare, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids[k] = found.ids
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.whole.search(text):
+            return [self.BARE + text]
         if self.LOOSE_SPACE.search(text):
-            first, *rest = (p for p in self.CUT.split(text) if p)
-            return [(first,), *(p[1:] for p in rest)] if first[0] != " " or first[1:2].isspace() or first == " " \
-                else [first[1:], *(p[1:] for p in rest)]
-        first, *rest = text.split(" ")
-        return [(first,), *rest] if first else rest
+            return [p[1:] if p[0] == " " and p[1:2].strip() else self.BARE + p for p in self.CUT.split(text) if p]
+        text = self.WORD_END.sub(" \x01\\1", text).replace("\n", " \x01\n \x01")
+        return (self.BARE + text).split(" ")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text with its end id; null texts are empty."""
