@@ -37,9 +37,14 @@ def _sort_directly(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndar
         if not len(where):
             break
         nexts, groups = _at(words, order[where] + done), group[where]
-        turn = np.lexsort((nexts, groups))
-        order[where] = order[where][turn]
-        nexts, groups = nexts[turn], groups[turn]
+        # Groups that go on alike, as copies do, need no sorting this time.
+        number = np.cumsum(np.concatenate([[False], groups[1:] != groups[:-1]]))
+        uneven = np.zeros(number[-1] + 1, bool)
+        uneven[number[1:][(number[1:] == number[:-1]) & (nexts[1:] != nexts[:-1])]] = True
+        moved = np.flatnonzero(uneven[number])
+        turn = moved[np.lexsort((nexts[moved], groups[moved]))]
+        order[where[moved]] = order[where[turn]]
+        nexts[moved] = nexts[turn]
         fresh = np.ones(len(where), bool)
         fresh[1:] = (nexts[1:] != nexts[:-1]) | (groups[1:] != groups[:-1])
         # A group is named by the place of its first member, which keeps names in order.
@@ -50,8 +55,11 @@ def _sort_directly(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndar
     return order
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Every position of ``data``, ordered by its suffix as far as the first ``depth`` bytes."""
+def suffix_order(data: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Every position of ``data``, ordered by its suffix as far as the first ``depth`` bytes.
+
+    With ``wanted``, only those positions and the ones that their order follows from.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.int64)
@@ -59,12 +67,20 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     change = np.flatnonzero(value[1:] != value[:-1]) + 1
     run_end = np.repeat(change, np.diff(np.concatenate([[0], change])))[:n]  # first other byte after a position
     falling = value[run_end] < data
-    rising = np.flatnonzero(~falling)
+    needed = np.ones(n, bool)
+    if wanted is not None:
+        needed[:] = False
+        while len(wanted):
+            needed[wanted] = True
+            wanted = run_end[wanted[falling[wanted]]]
+            wanted = wanted[wanted < n]
+            wanted = wanted[~needed[wanted]]
+    rising = np.flatnonzero(~falling & needed)
     direct = _sort_directly(_words(data), rising, depth + 8)
     rank = np.zeros(n + 1, np.int64)
     rank[n] = -1
-    order, placed = np.empty(n, np.int64), 0
-    down = np.flatnonzero(falling)
+    order, placed = np.empty(needed.sum(), np.int64), 0
+    down = np.flatnonzero(falling & needed)
     down = down[np.argsort(data[down], kind="stable")]
     starts_down = np.searchsorted(data[down], np.arange(257))
     starts_up = np.searchsorted(data[direct], np.arange(257))
@@ -86,7 +102,7 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndar
     """
     wanted = np.zeros(len(data), bool)
     wanted[starts] = True
-    order = suffix_order(data, size)
+    order = suffix_order(data, size, starts)
     order = order[wanted[order]]
     left, right = order[:-1], order[1:]
     words, same = _words(data), np.arange(max(0, len(order) - 1))
