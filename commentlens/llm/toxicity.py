@@ -156,10 +156,26 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                               "toxic": pa.array([toxic.as_py()] * len(words), pa.int32())})
 
 
+def _contexts(words: frozenset[str]):
+    """The words before and after each of ``words`` in toxic texts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in batch.column("text"):
+                own = ["", *WORD.findall(text.as_py().lower()), ""]
+                found.update((w, f"{own[k]} {own[k + 2]}") for k, w in enumerate(own[1:-1]) if w in words)
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)],
+                                             names=["word", "context"])
+
+    return find
+
+
 def learn_insults(sample: DataFrame, max_learnt: int = MAX_LEARNT) -> dict[str, float]:
     """Words with strong evidence of marking toxic documents, with their log-odds.
 
-    ``sample`` has one row per distinct text, so that copies do not count as evidence.
+    ``sample`` has one row per distinct text. Near copies of a toxic text repeat all of its words, so a
+    word must also stand between different words in at least half of the toxic texts that hold it.
     """
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n1, n0 = float(n.get(1, 0)), float(n.get(0, 0))
@@ -170,10 +186,13 @@ def learn_insults(sample: DataFrame, max_learnt: int = MAX_LEARNT) -> dict[str,
     odds = F.log((a + 0.5) / (n1 + 1)) - F.log((b + 0.5) / (n0 + 1))
     rows = (sample.mapInArrow(_distinct_words, "word string, toxic int").groupBy("word")
             .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a > 2")
-            .select("word", odds.alias("odds"), (2 * (part(a, n1) + part(b, n0))).alias("evidence"))
+            .select("word", "a", odds.alias("odds"), (2 * (part(a, n1) + part(b, n0))).alias("evidence"))
             .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("evidence") >= MIN_EVIDENCE))
-            .orderBy(F.desc("evidence"), "word").limit(max_learnt))
-    return {r["word"]: r["odds"] for r in rows.collect()}
+            .orderBy(F.desc("evidence"), "word").limit(max_learnt)).collect()
+    contexts = dict(sample.where("toxic = 1").mapInArrow(_contexts(frozenset(r["word"] for r in rows)),
+                                                         "word string, context string")
+                    .groupBy("word").agg(F.count_distinct("context")).collect())
+    return {r["word"]: r["odds"] for r in rows if 2 * contexts[r["word"]] >= r["a"]}
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
