@@ -137,7 +137,7 @@ def analysis_store(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def export_reports(spark: SparkSession, data_dir: str, out: str, show: bool = False) -> tuple[str, str]:
     """Export the result table and the category count table as ';'-separated text."""
-    view = RP.analysis_view(spark, data_dir).persist()
+    view = stored(RP.analysis_view(spark, data_dir), "report")
     results, counts = R.comment_results(view), R.category_counts(view)
     write_results, write_counts = f"{out}/results", f"{out}/counts"
     export.write_delimited(results, write_results)
@@ -145,7 +145,6 @@ def export_reports(spark: SparkSession, data_dir: str, out: str, show: bool = Fa
     if show:
         R.result_preview(results).show(50, truncate=False)
         R.top_categories(counts).show(50, truncate=False)
-    view.unpersist()
     return write_results, write_counts
 
 

@@ -160,6 +160,17 @@ def test_watermark_drops_late_messages(spark, small, tmp_path):
     assert found(got.select(F.unix_seconds("minute") - START, "match_count")) == [(0, 1), (7200, 1)]
 
 
+def test_live_counts_over_many_batches(spark, small, tmp_path):
+    folder = f"{tmp_path}/log"
+    for k in range(5):
+        row = [message(k, f"m{k}", "gold" if k else "a car")]
+        spark.createDataFrame(row, schemas.TABLES["messages"]).coalesce(1).write.mode("append").parquet(f"{folder}/messages.parquet")
+        ST.start_category_counts(tables.read_table_stream(spark, folder, "messages"), Tagger(tables.dictionary(spark, small)),
+                                 f"{tmp_path}/out", f"{tmp_path}/cp", snapshot_every=2)
+        assert found(ST.latest_counts(spark, f"{tmp_path}/out", ["category"], "match_count")) == (
+            [("Cars", 1), ("Money", k)] if k else [("Cars", 1)])
+
+
 def test_retag_twice_keeps_one_copy(spark, small):
     out = run_dir(spark, "test_retag")
     first = found(pipeline.batch_retag(spark, small, out), "offset", "event_date")
