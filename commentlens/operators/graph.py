@@ -2,8 +2,8 @@
 
 Each iteration joins the edge table with the current vertex values and runs one
 grouped aggregation; the planner chooses how to join from measured sizes.
-Vertex values are checkpointed to the shared checkpoint folder every
-few iterations, which cuts the lineage and lets a lost executor be recovered
+Vertex values are written to the shared run folder every few
+iterations, which cuts the lineage and lets a lost executor be recovered
 from the last checkpoint. The only values brought to the driver are one
 convergence number per check.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.session import checkpoint_root
+from commentlens.session import checkpoint_root, stored
 
 CHECK_EVERY = 10
 
@@ -29,18 +29,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     smallest node around it, and then its smaller ones, which turns each component into a star in a
     number of rounds that grows with the logarithm of its size. It ends when a round changes nothing.
     """
-    checkpoint_root(edges.sparkSession)
-    stars = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-             .where("src > dst").distinct().checkpoint())
+    stars = stored(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                   .where("src > dst").distinct(), "graph")
     state = None
     while True:
         both = _both_ways(stars)
         least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
-        large = (both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
-                 .distinct().checkpoint())
+        large = stored(both.join(least, "src").where("dst > src").select(
+            F.col("dst").alias("src"), F.col("least").alias("dst")).distinct(), "graph")
         least = large.groupBy("src").agg(F.min("dst").alias("least"))
-        stars = (large.join(least, "src").where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
-                 .unionByName(least.select("src", F.col("least").alias("dst"))).distinct().checkpoint())
+        stars = stored(large.join(least, "src").where("dst > least").select(
+            F.col("dst").alias("src"), F.col("least").alias("dst"))
+            .unionByName(least.select("src", F.col("least").alias("dst"))).distinct(), "graph")
         before, state = state, stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if state == before:
             break
