@@ -13,7 +13,7 @@ two-stage sorting finds their repeated windows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -98,7 +98,7 @@ def segments(texts: list[bytes], size: int = SIZE) -> tuple[np.ndarray, ...]:
     return text, first - begins[text], count, hashes[own[at]].view(np.int64), content.view(np.int64)
 
 
-def _blocks(keys: list, texts: list[bytes | None], size: int) -> Iterator[tuple[list, list[int], list[bytes]]]:
+def _blocks(keys: Iterable, texts: list[bytes | None], size: int) -> Iterator[tuple[list, list[int], list[bytes]]]:
     """Texts and their keys and offsets in groups of about ``BLOCK_BYTES``; long texts in overlapping pieces."""
     block: tuple[list, list[int], list[bytes]] = ([], [], [])
     total = 0
@@ -172,19 +172,19 @@ def _search_bucket(size: int) -> Callable:
 def _window_hashes(size: int) -> Callable:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = batch.column("bytes").to_pylist(), batch.column("count").to_numpy()
-            if not texts:
-                continue
-            sums = _sums(np.frombuffer(b"".join(texts), np.uint8))
-            row = np.repeat(np.arange(len(texts)), counts)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = (np.cumsum([0, *map(len, texts)])[:-1])[row] + place
-            take = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(take), pa.array(batch.column("first").to_numpy()[row] + place),
-                 batch.column("anchor").take(take), batch.column("copies").take(take),
-                 pa.array(_hash(sums, at, at + size).view(np.int64))],
-                names=["key", "first", "anchor", "copies", "window"])
+            for rows, _, texts in _blocks(range(batch.num_rows), batch.column("bytes").to_pylist(), size):
+                part = batch.slice(rows[0], len(rows))
+                counts = part.column("count").to_numpy()
+                sums = _sums(np.frombuffer(b"".join(texts), np.uint8))
+                row = np.repeat(np.arange(len(texts)), counts)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = (np.cumsum([0, *map(len, texts)])[:-1])[row] + place
+                take = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(take), pa.array(part.column("first").to_numpy()[row] + place),
+                     part.column("anchor").take(take), part.column("copies").take(take),
+                     pa.array(_hash(sums, at, at + size).view(np.int64))],
+                    names=["key", "first", "anchor", "copies", "window"])
 
     return hashes
 

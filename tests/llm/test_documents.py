@@ -243,6 +243,27 @@ def test_repeats_equal_a_direct_count(spark, bucket):
     assert found == dict(without_repeats({k: (t or "").encode() for k, t in docs.items()}, 64))
 
 
+def test_repeats_around_a_phrase_in_thousands_of_texts(spark):
+    draw = random.Random(9)
+    text = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    phrase = text(180)
+    docs = {k: text(50) + phrase + text(50) for k in range(11_000)}
+    docs |= {k + 20_000: text(9) + docs[k][20:230] + text(9) for k in range(0, 11_000, 500)}
+    df = spark.createDataFrame([(k, t, None, None, 0) for k, t in docs.items()], DOCS)
+    reach = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "1g",
+             "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    before = {name: spark.conf.get(name, None) for name in reach}
+    try:
+        for name, value in reach.items():
+            spark.conf.set(name, value)
+        found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], len(r["spans"]), r["kept_sha256"])
+                 for r in repeats.remove_repeats(df.coalesce(1)).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert found == dict(without_repeats({k: t.encode() for k, t in docs.items()}, 200))
+
+
 def test_repeats_of_hard_rows(hard_documents):
     found = {r["doc_id"]: r for r in repeats.remove_repeats(hard_documents).collect()}
     assert len(found) == 10 and found[10]["n_removed"] == 0  # copies below 200 bytes stay
