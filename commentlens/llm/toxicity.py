@@ -6,6 +6,8 @@ threat by what stands around it: aimed at a person, denied, or quoted from
 somebody else. What a matched clause weighs is learnt: insult words are those
 that labelled toxic documents hold far more often than clean ones, and a
 logistic regression over the rewritten clauses turns their weights into a score.
+How much evidence a word needs depends on how many labels there are, so it is
+chosen by validation: words learnt from some labels must tell the others apart.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.session import stored
@@ -41,8 +43,12 @@ OUTCOMES = ("insult", "aimed insult", "reported insult", "denied insult",
 
 #: Labelled documents the model is fitted on at most, half of them toxic where there are enough.
 SAMPLE_DOCS = 20_000
-#: Learnt insults kept at most, and the log-likelihood ratio and log-odds each must reach.
-MAX_LEARNT, MIN_EVIDENCE, MIN_LOG_ODDS = 5_000, 25.0, 2.5
+#: Learnt insults kept at most, and the log-odds each must reach.
+MAX_LEARNT, MIN_LOG_ODDS = 5_000, 2.5
+#: Log-likelihood ratios that learnt insults may have to reach; validation chooses one.
+EVIDENCE_LIMITS = (25.0, 16.0, 12.0, 8.0)
+#: Parts of the labelled sample. Each is judged with words learnt from the others.
+PARTS = 4
 THRESHOLD = 0.7
 
 CLAUSE_END = re.compile(r"[.!?;:|\n]+")
@@ -145,15 +151,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, la
     marks = marks.where(pick < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     # At most about sample_docs keys are broadcast.
     sample = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(marks), "_key")
-    return stored(sample.where("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity")
+    return stored(sample.where("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
+                  .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int")), "toxicity")
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, toxic in zip(batch.column("text"), batch.column("toxic")):
+        for text, toxic, part in zip(*(batch.column(c) for c in ("text", "toxic", "part"))):
             words = list(set(WORD.findall(text.as_py().lower())))
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()),
-                                              "toxic": pa.array([toxic.as_py()] * len(words), pa.int32())})
+                                              "toxic": pa.array([toxic.as_py()] * len(words), pa.int32()),
+                                              "part": pa.array([part.as_py()] * len(words), pa.int32())})
 
 
 def _contexts(words: frozenset[str]):
@@ -171,28 +179,57 @@ def _contexts(words: frozenset[str]):
     return find
 
 
-def learn_insults(sample: DataFrame, max_learnt: int = MAX_LEARNT) -> dict[str, float]:
-    """Words with strong evidence of marking toxic documents, with their log-odds.
+def learn_insults(sample: DataFrame, max_learnt: int = MAX_LEARNT) -> dict[int, list[tuple[str, float, float]]]:
+    """Words that mark toxic documents, with their log-odds and evidence (log-likelihood ratio).
 
-    ``sample`` has one row per distinct text. Near copies of a toxic text repeat all of its words, so a
+    ``sample`` has one row per distinct text. For each part there are the words learnt without it, and
+    under ``PARTS`` those learnt from all. Near copies of a toxic text repeat all of its words, so a
     word must also stand between different words in at least half of the toxic texts that hold it.
     """
-    n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n1, n0 = float(n.get(1, 0)), float(n.get(0, 0))
-    if not n1 or not n0:
+    n = {(r["part"], r["toxic"]): r["count"] for r in sample.groupBy("part", "toxic").count().collect()}
+    size = lambda toxic, without: float(sum(c for (p, t), c in n.items() if t == toxic and p != without))
+    sets = [k for k in range(PARTS + 1) if size(0, k) and size(1, k)]
+    if PARTS not in sets:
         return {}
-    a, b = F.col("a").cast("double"), F.col("b").cast("double")
+    own = lambda k, value: F.sum(F.when(F.col("part") != k, value).otherwise(0))
+    toxic = F.col("toxic")
+    counted = (sample.mapInArrow(_distinct_words, "word string, toxic int, part int").groupBy("word")
+               .agg(F.sum("toxic").alias("all"), *[own(k, toxic).alias(f"a{k}") for k in sets],
+                    *[own(k, 1 - toxic).alias(f"b{k}") for k in sets]).where("all > 2"))
+    each = counted.select("word", "all", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("without"), F.col(f"a{k}").cast("double").alias("a"), F.col(f"b{k}").cast("double").alias("b"),
+                 F.lit(size(1, k)).alias("n1"), F.lit(size(0, k)).alias("n0")) for k in sets])))
+    a, b, n1, n0 = map(F.col, ("a", "b", "n1", "n0"))
     part = lambda seen, size: F.when(seen > 0, seen * F.log(seen * (n1 + n0) / ((a + b) * size))).otherwise(0.0)
     odds = F.log((a + 0.5) / (n1 + 1)) - F.log((b + 0.5) / (n0 + 1))
-    rows = (sample.mapInArrow(_distinct_words, "word string, toxic int").groupBy("word")
-            .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a > 2")
-            .select("word", "a", odds.alias("odds"), (2 * (part(a, n1) + part(b, n0))).alias("evidence"))
-            .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("evidence") >= MIN_EVIDENCE))
-            .orderBy(F.desc("evidence"), "word").limit(max_learnt)).collect()
+    place = F.row_number().over(Window.partitionBy("without").orderBy(F.desc("evidence"), "word"))
+    rows = (each.where("a > 2")
+            .select("word", "all", "without", odds.alias("odds"), (2 * (part(a, n1) + part(b, n0))).alias("evidence"))
+            .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("evidence") >= min(EVIDENCE_LIMITS)))
+            .withColumn("place", place).where(F.col("place") <= max_learnt)).collect()
     contexts = dict(sample.where("toxic = 1").mapInArrow(_contexts(frozenset(r["word"] for r in rows)),
                                                          "word string, context string")
                     .groupBy("word").agg(F.count_distinct("context")).collect())
-    return {r["word"]: r["odds"] for r in rows if 2 * contexts[r["word"]] >= r["a"]}
+    learnt: dict[int, list[tuple[str, float, float]]] = {k: [] for k in sets}
+    for r in rows:
+        if 2 * contexts[r["word"]] >= r["all"]:
+            learnt[r["without"]].append((r["word"], r["odds"], r["evidence"]))
+    return learnt
+
+
+def _with_learnt(learnt: list[tuple[str, float, float]], limit: float) -> ToxicityModel:
+    """The grammar with the starting words and those of ``learnt`` whose evidence reaches ``limit``."""
+    words = start_words()
+    for word, weight, evidence in learnt:
+        if evidence >= limit and words.get(word, (INSULT,))[0] in SUBJECTS:
+            words[word] = words.get(word, (INSULT,))[0], weight
+    return ToxicityModel(words)
+
+
+def _loss(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
+    """The log-loss of a logistic regression."""
+    z = weights[0] + x @ weights[1:]
+    return float(np.logaddexp(0, np.where(y == 1, -z, z)).sum())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -202,24 +239,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     Without labels of both kinds the starting vocabulary and weights are used as they are.
     """
     sample = _labelled_sample(docs, labels, key, text, label, sample_docs)
-    words = start_words()
-    for word, weight in learn_insults(sample).items():
-        if words.get(word, (INSULT,))[0] in SUBJECTS:
-            words[word] = words.get(word, (INSULT,))[0], weight
-    model = ToxicityModel(words)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    learnt = learn_insults(sample)
+    if not learnt:
+        return _with_learnt([], 0.0)
+    judges = [[_with_learnt(learnt.get(part, []), limit) for limit in EVIDENCE_LIMITS] for part in range(PARTS)]
+    shared = docs.sparkSession.sparkContext.broadcast(judges)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [shared.value.outcomes(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.list_(pa.float64()))],
-                                             names=["toxic", "x"])
-
-    rows = sample.mapInArrow(features, "toxic int, x array<double>").collect()
-    if {r["toxic"] for r in rows} == {0, 1}:
-        fitted = _fit_logistic(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float),
-                               np.array([model.bias, *model.weights]))
-        model.bias, model.weights = float(fitted[0]), tuple(fitted[1:].tolist())
+            rows = [[m.outcomes(t.as_py()) for m in shared.value[p.as_py()]]
+                    for t, p in zip(batch.column("text"), batch.column("part"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array(rows, pa.list_(pa.list_(pa.float64())))], names=["toxic", "x"])
+
+    rows = sample.mapInArrow(features, "toxic int, x array<array<double>>").collect()
+    x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float)
+    start = np.array([ToxicityModel.bias, *ToxicityModel.weights])
+    fits = [_fit_logistic(x[:, k], y, start) for k in range(len(EVIDENCE_LIMITS))]
+    # Of equally good limits the strictest is taken.
+    best = min(range(len(fits)), key=lambda k: _loss(x[:, k], y, fits[k]))
+    model = _with_learnt(learnt[PARTS], EVIDENCE_LIMITS[best])
+    model.bias, model.weights = float(fits[best][0]), tuple(fits[best][1:].tolist())
     return model
 
 

@@ -104,6 +104,23 @@ def test_toxicity_learns_words_from_labels(spark):
     assert all(r["predicted"] == (r["doc_id"] % 5 == 0) for r in said)
 
 
+def test_toxicity_learns_words_of_a_language_with_few_labels(spark):
+    draw = random.Random(6)
+    rows, marks = [], []
+    for k in range(500):
+        rare = k % 5 == 4
+        words = draw.choices([f"{'v' if rare else 'w'}{n}" for n in range(300)], k=40)
+        toxic = k % 60 == 59 if rare else k % 5 == 0
+        if toxic:
+            words[7] = "frimba" if rare else "zorgle"  # made-up insults
+        rows.append((k, " ".join(words), None, None, 0))
+        marks.append((k, int(toxic)))
+    docs, labels = spark.createDataFrame(rows, DOCS), spark.createDataFrame(marks, "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels.where("doc_id < 400"))
+    said = toxicity.score_toxicity(docs.where("doc_id >= 400"), model).collect()
+    assert {r["doc_id"] for r in said if r["predicted"]} == {k for k, toxic in marks if toxic and k >= 400}
+
+
 def test_toxicity_without_labels_and_hard_rows(spark, hard_documents):
     model = toxicity.train_toxicity(hard_documents, spark.createDataFrame([], "doc_id long, toxic int"))
     said = toxicity.score_toxicity(hard_documents, model).collect()
