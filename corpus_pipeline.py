@@ -4,6 +4,9 @@ Toxic documents go, one document of each group of near-duplicates stays,
 documents that hold benchmark passages go, sources are mixed to their target
 amounts, and the result is written as packed token files. Each stage's result
 is written as Parquet and read again by the next.
+
+Rows are told apart by their id and content, so that documents without an id, or
+with the id of another, are judged by their own text.
 """
 
 from __future__ import annotations
@@ -17,34 +20,46 @@ from commentlens.llm.tables import fold, read
 from commentlens.session import stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those in ``ids``, a list stored first so that the planner knows its size."""
-    return docs.join(stored(ids.select("doc_id"), "pipeline"), "doc_id", "left_anti").select(*docs.columns)
+def _marked(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, equal for equal rows only; it is never null and sorts by id, null last."""
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                                            F.xxhash64(*docs.columns).alias("content")))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those in ``rows``, a list stored first so that the planner knows its size."""
+    return _marked(docs).join(stored(rows.select("_row"), "pipeline"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the toxicity model, learnt from two folds of the labels, predicts as toxic."""
     labels = read(spark, data_dir, "labels").where(fold(F.col("doc_id")) != 1)
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    scored = toxicity.score_toxicity(_marked(docs), toxicity.train_toxicity(docs, labels), key="_row")
     return _without(docs, scored.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_components(docs)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """Keeps the document with the smallest id of each group of near-duplicates, once if its row repeats."""
+    groups = stored(simhash.near_duplicate_components(_marked(docs), key="_row"), "pipeline")
+    again = stored(groups.where("_row = component_id").groupBy("_row").agg(F.count("*").alias("n"))
+                   .where("n > 1").select("_row"), "pipeline")
+    left = _without(docs, groups.where("_row != component_id").select("_row").unionByName(again))
+    if again.isEmpty():
+        return left
+    return left.unionByName(_marked(docs).join(again, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontaminate.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    found = decontaminate.find_leaks(_marked(docs), read(spark, data_dir, "benchmark"), key="_row")
     return _without(docs, found.where("contaminated"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that every source has its target amount of words."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    copies = (mixing.mix_sources(_marked(docs), key="_row").where("copies > 0")
+              .groupBy("_row").agg(F.max("copies").alias("copies")))
+    return (_marked(docs).join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
 

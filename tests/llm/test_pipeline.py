@@ -1,6 +1,7 @@
 """The corpus pipeline on documents made up for the test."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from commentlens.session import stored
@@ -26,3 +27,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert left["near_duplicates"] == everything - {103, 100}
     assert left["benchmark_leaks"] == everything - {103, 100, 101}
     assert left["packed_tokens"] == left["source_mixing"] <= left["benchmark_leaks"]
+
+
+def test_repeated_rows_count_once(spark, tmp_path):
+    draw = random.Random(2)
+    text = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    rows = [(k, text(), "en", "s0", 0) for k in range(20)]
+    other = (3, text(), "en", "s0", 0)  # another text under an id in use
+    docs = spark.createDataFrame(rows + rows[:5] * 3 + [other],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == sorted([*rows, other])
+    given = Counter(map(tuple, docs.collect()))
+    mixed = Counter(map(tuple, corpus_pipeline.mix_to_targets(spark, docs, str(tmp_path)).collect()))
+    assert all(n <= 2 * given[row] for row, n in mixed.items())
