@@ -13,7 +13,7 @@ documents one after another:
     offsets    uint64 x (blocks + 1)     byte at which each block begins
     blocks     packed ids, least significant bit first, each block padded to a whole byte
 
-All numbers are little-endian. Block offsets let a reader unpack any range of
+The least int64 stands for a null key. All numbers are little-endian. Block offsets let a reader unpack any range of
 ids with numpy without touching the rest. Files are named by their place in key
 order, so that the files of a folder hold all documents in ascending key order.
 """
@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 MAGIC, BLOCK, END_ID = b"PACKTOK1", 4096, 0
+NULL_KEY = -(1 << 63)
 #: Ids after which a task begins its next file; one document is never split.
 FILE_IDS = 4_000_000
 #: Characters of text per task when documents are dealt out by key.
@@ -225,10 +226,10 @@ def write_packed(docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_i
 
     ``tokenizer`` is the path of a byte-level tokenizer file, ``folder`` a URI or absolute path that
     every executor can write. Null texts count as empty; every document ends with the end id. Rows
-    with the same key follow one another in text order. Returns the file list (``file``,
+    with the same key follow one another in text order, those with a null key first. Returns the file list (``file``,
     ``documents``, ``ids``), which is also kept in the folder's ``index``.
     """
-    source = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NULL_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     chars = source.agg(F.sum(F.length("text"))).first()[0] or 0
     dealt = source.repartitionByRange(1 + chars // task_chars, "key").sortWithinPartitions("key", "text")
 
@@ -287,7 +288,7 @@ def read_packed(spark: SparkSession, folder: str, with_ids: bool = False) -> Dat
                     b = min(a + 1000, len(file.keys))
                     ids = file.ids(int(file.starts[a]), int(file.starts[b]))
                     each = np.split(ids, file.starts[a + 1:b] - file.starts[a])
-                    arrays = [pa.array([name.as_py()] * (b - a)), pa.array(file.keys[a:b]),
+                    arrays = [pa.array([name.as_py()] * (b - a)), pa.array(file.keys[a:b], mask=file.keys[a:b] == NULL_KEY),
                               pa.array(file.starts[a:b]), pa.array(np.diff(file.starts[a:b + 1])),
                               pa.array([zlib.crc32(x.tobytes()) for x in each], pa.int64())]
                     if with_ids:
