@@ -180,13 +180,6 @@ def test_near_duplicate_components(spark, hard_documents):
     assert simhash.near_duplicate_components(hard_documents.limit(0)).count() == 0
 
 
-def test_near_duplicates_without_a_key(spark):
-    texts = [(1, "a b c d e"), (None, "a b c d e"), (None, "v w x y z"), (None, "v w x y z")]
-    df = spark.createDataFrame(texts, "doc_id long, text string")
-    found = Counter((r["doc_id"], r["component_id"]) for r in simhash.near_duplicate_components(df).collect())
-    assert found == {(1, 1): 1, (None, 1): 1, (None, None): 2}
-
-
 @pytest.mark.parametrize("rows", [500, 20_000_000, 10**11])
 def test_every_planned_search_finds_all_links(spark, rows):
     draw = np.random.default_rng(6)

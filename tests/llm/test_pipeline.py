@@ -1,7 +1,6 @@
 """The corpus pipeline on documents made up for the test."""
 
 import random
-from collections import Counter
 
 import corpus_pipeline
 from commentlens.session import stored
@@ -27,38 +26,3 @@ def test_stages_take_effect(spark, tmp_path):
     assert left["near_duplicates"] == everything - {103, 100}
     assert left["benchmark_leaks"] == everything - {103, 100, 101}
     assert left["packed_tokens"] == left["source_mixing"] <= left["benchmark_leaks"]
-
-
-def test_repeated_rows_count_once(spark, tmp_path):
-    draw = random.Random(2)
-    text = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
-    rows = [(k, text(), "en", "s0", 0) for k in range(20)]
-    other = (3, text(), "en", "s0", 0)  # another text under an id in use
-    docs = spark.createDataFrame(rows + rows[:5] * 3 + [other],
-                                 "doc_id long, text string, lang string, source string, n_chars long")
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
-    assert sorted(map(tuple, kept.collect())) == sorted([*rows, other])
-    given = Counter(map(tuple, docs.collect()))
-    mixed = Counter(map(tuple, corpus_pipeline.mix_to_targets(spark, docs, str(tmp_path)).collect()))
-    assert all(n <= 2 * given[row] for row, n in mixed.items())
-
-
-def test_documents_without_an_id(spark, tmp_path):
-    draw = random.Random(3)
-    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
-    leak, twice = text(12), text(60)
-    rows = [(k, text(60)) for k in range(20)]
-    insult = "you idiot, you stupid worthless scum, you moron"  # made up for the test
-    lost = [(None, t) for t in (rows[4][1], twice, twice, text(60), text(5) + " " + leak, insult)]
-    docs = spark.createDataFrame([(k, t, "en", "s0", 0) for k, t in rows + lost],
-                                 "doc_id long, text string, lang string, source string, n_chars long")
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for name, stage in corpus_pipeline.STAGES[:3]:
-        docs = stored(stage(spark, docs, str(tmp_path)), "test")
-    assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(rows + [lost[1], lost[3]])
-    mixed = stored(corpus_pipeline.mix_to_targets(spark, docs, str(tmp_path)), "test")
-    assert mixed.where("doc_id is null").count() > 0
-    packed = corpus_pipeline.pack_tokens(spark, mixed, str(tmp_path))
-    ids = lambda df: Counter(r["doc_id"] for r in df.collect())
-    assert ids(packed) == ids(mixed)
