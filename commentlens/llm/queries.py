@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, repeats, simhash, toxicity, url_rules
+from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, repeats, simhash, toxicity, url_rules, whitening
 from commentlens.llm.tables import fold, read
 from commentlens.session import run_dir
 
@@ -83,3 +83,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in the 32 directions of largest variance, scaled to variance one."""
+    return whitening.whiten(read(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
