@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, repeats, simhash, toxicity, url_rules, whitening
+from commentlens.llm import decontaminate, language, main_text, mixing, neighbours, packed_tokens, repeats, similar_sets, simhash, toxicity, url_rules, whitening
 from commentlens.llm.tables import fold, read
 from commentlens.session import run_dir
 
@@ -88,3 +88,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding in the 32 directions of largest variance, scaled to variance one."""
     return whitening.whiten(read(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and group of documents with similar sets of them."""
+    return similar_sets.similar_components(read(spark, data_dir, "documents"))
