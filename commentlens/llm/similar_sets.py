@@ -117,11 +117,24 @@ def frequent_shingles(texts: DataFrame, shingle: int, sample: int, frequent: int
     return found[order], np.array([r["count"] for r in rows], np.int64)[order]
 
 
+def group_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each group: at least ``GROUPS``, and twice as many while they hold over 8 on average.
+
+    Groups are told apart by leading bits, so neighbouring ones add up to those of a smaller set.
+    """
+    bits = max(int(GROUPS - 1).bit_length(), (len(hashes) // 4).bit_length() - 1)
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
+
+
 def _least(size: int, percent: int) -> int:
     """Shingles that a set of ``size`` must share with any set it links to."""
     return -(-percent * size // 100)
 
 
+#: What a page holds of each point.
+POINT = ["node", "size", "part", "trees", "value"]
+
+
 def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBatch]:
     """Cuts sorted points into pages of one tree each."""
     part, number = TaskContext.get().partitionId() << 32, 0
@@ -131,7 +144,7 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBa
         edges = sorted({0, len(tree), *cuts.tolist()} | {k for a, b in zip([0, *cuts], [*cuts, len(tree)]) for k in range(a, b, page)})
         names = ["tree", "page", "low", "high", "part", "most", "points"]
         rows = {n: [] for n in names}
-        points = pa.StructArray.from_arrays([batch.column(c) for c in ("node", "size", "part", "value")], names=["node", "size", "part", "value"])
+        points = pa.StructArray.from_arrays([batch.column(c) for c in POINT], names=POINT)
         sizes, parts = batch.column("size").to_numpy(), batch.column("part").to_numpy()
         most = batch.column("most")
         most = most.flatten().to_numpy().reshape(len(most), -1) if len(most) else np.zeros((0, 0), np.int32)
@@ -149,14 +162,14 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBa
 def _meet(points: DataFrame, compare: Callable, schema: str, percent: int, page: int) -> DataFrame:
     """Applies ``compare`` to every two pages of a tree, and each page with itself, that may hold a link.
 
-    ``points``: ``tree``, ``node``, ``size``, ``part`` (points of one part need no comparison), ``most``
-    (counts per group) and ``value`` (what ``compare`` reads).
+    ``points``: ``tree``, ``node``, ``size``, ``part`` (points of one part need no comparison), ``trees``
+    (all trees of the node), ``most`` (counts per group) and ``value`` (what ``compare`` reads).
     """
     order = ["tree", "size", "node"]
-    pages = stored(points.select("tree", "node", "size", "part", "most", "value").repartitionByRange(*order)
+    pages = stored(points.select("tree", *POINT, "most").repartitionByRange(*order)
                    .sortWithinPartitions(*order).mapInArrow(
         partial(_pages, page=page), "tree long, page long, low long, high long, part long, most array<int>, "
-                                    "points array<struct<node:long,size:long,part:long,value:binary>>"), "similar")
+                                    "points array<struct<node:long,size:long,part:long,trees:array<long>,value:binary>>"), "similar")
     a, b = pages.alias("a"), pages.alias("b")
     shared = F.aggregate(F.zip_with("a.most", "b.most", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     near = ((F.col("a.tree") == F.col("b.tree")) & (F.col("a.page") <= F.col("b.page"))
@@ -168,30 +181,48 @@ def _meet(points: DataFrame, compare: Callable, schema: str, percent: int, page:
             .mapInArrow(compare, schema))
 
 
-def _columns(points: pa.StructScalar | pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    values = points.values
-    return (*(values.field(k).to_numpy() for k in range(3)), values.field(3).to_pylist())
+def _columns(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray, list[bytes]]:
+    columns = points.values.flatten()
+    return (*(c.to_numpy() for c in columns[:3]), columns[3], columns[4].to_pylist())
+
+
+def _met_before(one: pa.ListArray, two: pa.ListArray, tree: int) -> np.ndarray:
+    """Which points share a tree below ``tree``, where they are compared instead."""
+    sides = [(np.repeat(np.arange(len(t)), t.value_lengths().to_numpy()), t.flatten().to_numpy()) for t in (one, two)]
+    known = np.intersect1d(*(values[values < tree] for _, values in sides))
+    if not len(known):
+        return np.zeros((len(one), len(two)), bool)
+    held = []
+    for side, (row, values) in zip((one, two), sides):
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        found = known[at] == values
+        table = np.zeros((len(side), len(known)), np.float32)
+        table[row[found], at[found]] = 1
+        held.append(table)
+    return held[0] @ held[1].T > 0
 
 
 def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The points with a partner in another part that their counts allow them to link to."""
+    """Each point that its counts allow to link to another part, with the most promising partner there."""
     for batch in batches:
-        trees, nodes = [], []
+        rows: list[list] = [[], [], [], []]
         for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
-            ids, sizes, parts, counts = _columns(left)
-            counts = np.array([np.frombuffer(c, np.int32) for c in counts])
-            ids2, sizes2, parts2, counts2 = ids, sizes, parts, counts
-            if right.is_valid:
-                ids2, sizes2, parts2, counts2 = _columns(right)
-                counts2 = np.array([np.frombuffer(c, np.int32) for c in counts2])
+            ids, sizes, parts, trees, counts = one = _columns(left)
+            ids2, sizes2, parts2, trees2, counts2 = _columns(right) if right.is_valid else one
+            width = min(map(len, counts + counts2)) // 4
+            counts, counts2 = (np.array([np.frombuffer(c, np.int32).reshape(width, -1).sum(axis=1) for c in side])
+                               for side in (counts, counts2))
             both = np.zeros((len(ids), len(ids2)), np.int64)
             for g in range(counts.shape[1]):
                 both += np.minimum(counts[:, g, None], counts2[None, :, g])
-            open_ = (parts[:, None] != parts2) & ((100 + percent) * both >= percent * (sizes[:, None] + sizes2))
-            found = {*ids[open_.any(axis=1)].tolist(), *ids2[open_.any(axis=0)].tolist()}
-            nodes += found
-            trees += [tree.as_py()] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(trees, pa.int64()), pa.array(nodes, pa.int64())], names=["tree", "node"])
+            total = sizes[:, None] + sizes2
+            score = np.where((parts[:, None] != parts2) & ~_met_before(trees, trees2, tree.as_py()) & ((100 + percent) * both >= percent * total), both / total, 0.0)
+            for own, other, table in ((ids, ids2, score), (ids2, ids, score.T)):
+                best, at = table.argmax(axis=1), np.flatnonzero(table.any(axis=1))
+                for column, values in zip(rows, ([tree.as_py()] * len(at), own[at], other[best[at]], table[at, best[at]])):
+                    column += list(values)
+        yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
+                                         names=["tree", "node", "partner", "score"])
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -208,9 +239,9 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     """Links between points of two pages; what earlier ones connect isn't compared again."""
     for batch in batches:
         links = []
-        for left, right in zip(batch.column("a"), batch.column("b")):
+        for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
             pages = [_columns(left)] + ([_columns(right)] if right.is_valid else [])
-            sets = [[np.frombuffer(v, np.uint64) for v in p[3]] for p in pages]
+            sets = [[np.frombuffer(v, np.uint64) for v in p[4]] for p in pages]
             joined: dict[int, int] = {}
 
             def root(part: int) -> int:
@@ -218,12 +249,13 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
                     part = joined[part]
                 return part
 
-            ids, _, parts, _ = pages[0]
-            ids2, _, parts2, _ = pages[-1]
+            ids, _, parts, trees, _ = pages[0]
+            ids2, _, parts2, trees2, _ = pages[-1]
+            done = _met_before(trees, trees2, tree.as_py())
             for i, own in enumerate(parts.tolist()):
                 for j in range(i + 1 if len(pages) == 1 else 0, len(ids2)):
                     one, two = root(own), root(int(parts2[j]))
-                    if one != two and linked(sets[0][i], sets[-1][j], percent):
+                    if one != two and not done[i, j] and linked(sets[0][i], sets[-1][j], percent):
                         joined[one] = two
                         links.append((int(ids[i]), int(ids2[j])))
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
@@ -254,9 +286,8 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = shared.value
         for batch, sets in _each_set(batches, shingle):
-            most, first = [], []
+            counts, first = [group_counts(h) for h in sets], []
             for h in sets:
-                most.append(np.bincount((h >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.int32))
                 weight = np.zeros(len(h), np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, h), len(common) - 1)
@@ -264,18 +295,22 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 first.append(h[np.lexsort((h, weight))[:len(h) - _least(len(h), percent) + 1 if len(h) else 0]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([set_id(h) for h in sets], pa.int64()), pa.array([len(h) for h in sets], pa.int64()),
-                 pa.array(most, pa.list_(pa.int32())), pa.array([m.tobytes() for m in most], pa.binary()), pa.array(first, pa.list_(pa.int64()))],
+                 pa.array([c.reshape(GROUPS, -1).sum(axis=1) for c in counts], pa.list_(pa.int32())),
+                 pa.array([c.tobytes() for c in counts], pa.binary()), pa.array(first, pa.list_(pa.int64()))],
                 names=["key", "node", "size", "most", "counts", "first"])
 
     marks = stored(texts.mapInArrow(describe, f"key {kind}, node long, size long, most array<int>, counts binary, first array<long>"), "similar")
     nodes = stored(marks.where("node is not null").dropDuplicates(["node"]).drop("key"), "similar")
     met = nodes.select(F.explode("first").alias("tree"), "node", "size")
     # Trees with the same points do the same work, so one of them is kept.
-    trees = (met.groupBy("tree").agg(F.count("*").alias("n"), F.min(F.struct("size", "node"))["node"].alias("leader"),
+    trees = (met.groupBy("tree").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader"),
                                      F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("points"))
              .where("n > 1").groupBy("n", "points").agg(F.min("tree").alias("tree"), F.min("leader").alias("leader")))
     members = stored(met.join(trees.select("tree", "leader"), "tree"), "similar")
 
+    own = members.groupBy("node").agg(F.collect_list("tree").alias("trees"))
+    nodes = stored(nodes.drop("first").join(own, "node", "left"), "similar")
+
     def sets_of(wanted: DataFrame) -> DataFrame:
         """``node`` and ``set`` of the nodes in ``wanted``, from one text of each."""
         keep = marks.join(wanted.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
@@ -288,25 +323,40 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
         return texts.join(keep, texts["key"].eqNullSafe(keep["key"])).select("node", "text").mapInArrow(read, "node long, set binary")
 
-    # First each set meets the smallest one of its trees.
-    pairs = members.where("node != leader").select(F.col("leader").alias("src"), F.col("node").alias("dst")).distinct()
+    def verified(pairs: DataFrame) -> DataFrame:
+        sets = stored(sets_of(pairs.select(F.col("src").alias("node")).union(pairs.select("dst"))), "similar")
+        return stored(pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
+                      .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst")
+                      .select("src", "dst", "a", "b").mapInArrow(partial(_verified_pairs, percent=percent), "src long, dst long"), "similar")
+
+    # First each set meets one of its trees' sets, the same for all of them.
+    pairs = members.where("node != leader").select(F.least("leader", "node").alias("src"), F.greatest("leader", "node").alias("dst")).distinct()
     side = lambda name, own: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{own}_size"), F.col("most").alias(own))
     both = F.aggregate(F.zip_with("a", "b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    pairs = stored(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-                   .where((100 + percent) * both >= percent * (F.col("a_size") + F.col("b_size"))).select("src", "dst"), "similar")
-    sets = stored(sets_of(pairs.select(F.col("src").alias("node")).union(pairs.select("dst"))), "similar")
-    links = stored(pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
-                   .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst")
-                   .select("src", "dst", "a", "b").mapInArrow(partial(_verified_pairs, percent=percent), "src long, dst long"), "similar")
-    parts = stored(connected_components(nodes, links).withColumnRenamed("component", "part"), "similar")
-
-    # Then trees that still hold several components are searched in full.
-    placed = members.select("tree", "node", "size").join(parts, "node")
+    links = verified(stored(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
+                            .where((100 + percent) * both >= percent * (F.col("a_size") + F.col("b_size"))).select("src", "dst"), "similar"))
+    near, new = members.select("tree", "node"), links
+    # Then, for as long as that joins many, each set meets the most promising one outside its component.
+    while True:
+        parts = connected_components(nodes, links).withColumnRenamed("component", "part")
+        placed = stored(near.join(parts, "node"), "similar")
+        open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
+        points = placed.join(open_, "tree").join(nodes, "node")
+        found = stored(_meet(points.withColumnRenamed("counts", "value"), partial(_bounded, percent=percent),
+                             "tree long, node long, partner long, score double", percent, page), "similar")
+        near = found.select("tree", "node").distinct()
+        pairs = stored(found.groupBy("node").agg(F.max_by("partner", F.struct("score", "partner")).alias("partner"))
+                       .select(F.least("node", "partner").alias("src"), F.greatest("node", "partner").alias("dst")).distinct(), "similar")
+        new = verified(pairs)
+        links = links.unionByName(new)
+        if 4 * new.count() <= pairs.count():
+            break
+    # What may still link is compared in full.
+    parts = connected_components(nodes, links).withColumnRenamed("component", "part")
+    placed = stored(near.join(parts, "node"), "similar")
     open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
-    points = placed.join(open_, "tree").join(nodes.select("node", "most", "counts"), "node")
-    near = stored(_meet(points.withColumnRenamed("counts", "value"), partial(_bounded, percent=percent), "tree long, node long", percent, page)
-                  .distinct(), "similar")
-    points = points.join(near, ["tree", "node"]).join(sets_of(near), "node").withColumnRenamed("set", "value")
+    points = placed.join(open_, "tree").join(nodes.drop("counts"), "node")
+    points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
     more = stored(_meet(points, partial(_verified, percent=percent), "src long, dst long", percent, page), "similar")
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))
