@@ -170,15 +170,17 @@ def _meet(points: DataFrame, compare: Callable, schema: str, percent: int, page:
                    .sortWithinPartitions(*order).mapInArrow(
         partial(_pages, page=page), "tree long, page long, low long, high long, part long, most array<int>, "
                                     "points array<struct<node:long,size:long,part:long,trees:array<long>,value:binary>>"), "similar")
-    a, b = pages.alias("a"), pages.alias("b")
+    # A page is compared with itself where it lies; only trees of several pages are shuffled.
+    alone = pages.where("part is null").select(F.col("points").alias("a"), F.lit(None).cast(pages.schema["points"].dataType).alias("b"), "tree")
+    several = pages.join(pages.groupBy("tree").count().where("count > 1").select("tree"), "tree")
+    a, b = several.alias("a"), several.alias("b")
     shared = F.aggregate(F.zip_with("a.most", "b.most", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    near = ((F.col("a.tree") == F.col("b.tree")) & (F.col("a.page") <= F.col("b.page"))
+    near = ((F.col("a.tree") == F.col("b.tree")) & (F.col("a.page") < F.col("b.page"))
             & ~(F.coalesce(F.col("a.part") == F.col("b.part"), F.lit(False)))
             & (100 * F.col("a.high") >= percent * F.col("b.low")) & (100 * F.col("b.high") >= percent * F.col("a.low"))
             & ((100 + percent) * shared >= percent * (F.col("a.low") + F.col("b.low"))))
-    return (a.join(b, near).select(F.col("a.points").alias("a"), F.when(F.col("a.page") != F.col("b.page"), F.col("b.points")).alias("b"),
-                                   F.col("a.tree").alias("tree"))
-            .mapInArrow(compare, schema))
+    apart = a.join(b, near).select(F.col("a.points").alias("a"), F.col("b.points").alias("b"), F.col("a.tree").alias("tree"))
+    return alone.unionByName(apart).mapInArrow(compare, schema)
 
 
 def _columns(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray, list[bytes]]:
@@ -306,7 +308,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     trees = (met.groupBy("tree").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader"),
                                      F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("points"))
              .where("n > 1").groupBy("n", "points").agg(F.min("tree").alias("tree"), F.min("leader").alias("leader")))
-    members = stored(met.join(trees.select("tree", "leader"), "tree"), "similar")
+    members = stored(met.join(trees.select("tree", "leader", "n"), "tree"), "similar")
 
     own = members.groupBy("node").agg(F.collect_list("tree").alias("trees"))
     nodes = stored(nodes.drop("first").join(own, "node", "left"), "similar")
@@ -335,7 +337,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     both = F.aggregate(F.zip_with("a", "b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     links = verified(stored(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
                             .where((100 + percent) * both >= percent * (F.col("a_size") + F.col("b_size"))).select("src", "dst"), "similar"))
-    near, new = members.select("tree", "node"), links
+    near = members.where("n > 2").select("tree", "node")  # of two sets, both have met
     # Then, for as long as that joins many, each set meets the most promising one outside its component.
     while True:
         parts = connected_components(nodes, links).withColumnRenamed("component", "part")
