@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -313,9 +313,14 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     own = members.groupBy("node").agg(F.collect_list("tree").alias("trees"))
     nodes = stored(nodes.drop("first").join(own, "node", "left"), "similar")
 
+    known: list[DataFrame] = []
+
     def sets_of(wanted: DataFrame) -> DataFrame:
-        """``node`` and ``set`` of the nodes in ``wanted``, from one text of each."""
-        keep = marks.join(wanted.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
+        """``node`` and ``set`` of at least the nodes in ``wanted``; each set is made once, from one text."""
+        new = wanted.select("node").distinct()
+        for sets in known:
+            new = new.join(sets, "node", "left_anti")
+        keep = stored(marks.join(new, "node").groupBy("node").agg(F.min("key").alias("key")), "similar")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, sets in _each_set(batches, shingle):
@@ -323,10 +328,12 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 # Several texts may stand under one key, or without any.
                 yield found.filter(pa.array([set_id(h) == n for h, n in zip(sets, batch.column("node").to_pylist())], pa.bool_()))
 
-        return texts.join(keep, texts["key"].eqNullSafe(keep["key"])).select("node", "text").mapInArrow(read, "node long, set binary")
+        known.append(stored(texts.join(keep, texts["key"].eqNullSafe(keep["key"])).select("node", "text")
+                            .mapInArrow(read, "node long, set binary"), "similar"))
+        return reduce(DataFrame.unionByName, known)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        sets = stored(sets_of(pairs.select(F.col("src").alias("node")).union(pairs.select("dst"))), "similar")
+        sets = sets_of(pairs.select(F.col("src").alias("node")).union(pairs.select("dst")))
         return stored(pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
                       .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst")
                       .select("src", "dst", "a", "b").mapInArrow(partial(_verified_pairs, percent=percent), "src long, dst long"), "similar")
