@@ -123,7 +123,19 @@ def group_counts(hashes: np.ndarray) -> np.ndarray:
     Groups are told apart by leading bits, so neighbouring ones add up to those of a smaller set.
     """
     bits = max(int(GROUPS - 1).bit_length(), (len(hashes) // 4).bit_length() - 1)
-    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
+    while True:
+        counts = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        if counts.max() < 256:
+            return counts.astype(np.uint8)
+        bits += 1
+
+
+def _of_counts(value: bytes) -> np.ndarray:
+    return np.frombuffer(value, np.uint8).reshape(GROUPS, -1).sum(axis=1, dtype=np.int32)
+
+
+def _of_set(value: bytes) -> np.ndarray:
+    return _of_counts(group_counts(np.frombuffer(value, np.uint64)).tobytes())
 
 
 def _least(size: int, percent: int) -> int:
@@ -135,8 +147,8 @@ def _least(size: int, percent: int) -> int:
 POINT = ["node", "size", "part", "trees", "value"]
 
 
-def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBatch]:
-    """Cuts sorted points into pages of one tree each."""
+def _pages(batches: Iterator[pa.RecordBatch], page: int, groups: Callable) -> Iterator[pa.RecordBatch]:
+    """Cuts sorted points into pages of one tree each; ``groups`` gives the counts of a point's value."""
     part, number = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         tree = batch.column("tree").to_numpy()
@@ -146,8 +158,7 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBa
         rows = {n: [] for n in names}
         points = pa.StructArray.from_arrays([batch.column(c) for c in POINT], names=POINT)
         sizes, parts = batch.column("size").to_numpy(), batch.column("part").to_numpy()
-        most = batch.column("most")
-        most = most.flatten().to_numpy().reshape(len(most), -1) if len(most) else np.zeros((0, 0), np.int32)
+        most = np.array([groups(v) for v in batch.column("value").to_pylist()])
         for a, b in zip(edges, edges[1:]):
             own = parts[a] if (parts[a:b] == parts[a]).all() else None
             for name, value in zip(names, (tree[a], part + number, sizes[a:b].min(), sizes[a:b].max(), own, most[a:b].max(axis=0))):
@@ -159,16 +170,16 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([*(pa.array(rows[n], t) for n, t in zip(names, kinds)), lists], names=names)
 
 
-def _meet(points: DataFrame, compare: Callable, schema: str, percent: int, page: int) -> DataFrame:
+def _meet(points: DataFrame, groups: Callable, compare: Callable, schema: str, percent: int, page: int) -> DataFrame:
     """Applies ``compare`` to every two pages of a tree, and each page with itself, that may hold a link.
 
     ``points``: ``tree``, ``node``, ``size``, ``part`` (points of one part need no comparison), ``trees``
-    (all trees of the node), ``most`` (counts per group) and ``value`` (what ``compare`` reads).
+    (all trees of the node) and ``value`` (what ``compare`` reads: counts per group or the set itself).
     """
     order = ["tree", "size", "node"]
-    pages = stored(points.select("tree", *POINT, "most").repartitionByRange(*order)
+    pages = stored(points.select("tree", *POINT).repartitionByRange(*order)
                    .sortWithinPartitions(*order).mapInArrow(
-        partial(_pages, page=page), "tree long, page long, low long, high long, part long, most array<int>, "
+        partial(_pages, page=page, groups=groups), "tree long, page long, low long, high long, part long, most array<int>, "
                                     "points array<struct<node:long,size:long,part:long,trees:array<long>,value:binary>>"), "similar")
     # A page is compared with itself where it lies; only trees of several pages are shuffled.
     alone = pages.where("part is null").select(F.col("points").alias("a"), F.lit(None).cast(pages.schema["points"].dataType).alias("b"), "tree")
@@ -211,8 +222,8 @@ def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
             ids, sizes, parts, trees, counts = one = _columns(left)
             ids2, sizes2, parts2, trees2, counts2 = _columns(right) if right.is_valid else one
-            width = min(map(len, counts + counts2)) // 4
-            counts, counts2 = (np.array([np.frombuffer(c, np.int32).reshape(width, -1).sum(axis=1) for c in side])
+            width = min(map(len, counts + counts2))
+            counts, counts2 = (np.array([np.frombuffer(c, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for c in side])
                                for side in (counts, counts2))
             both = np.zeros((len(ids), len(ids2)), np.int64)
             for g in range(counts.shape[1]):
@@ -227,6 +238,17 @@ def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
                                          names=["tree", "node", "partner", "score"])
 
 
+def _bounded_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that their counts allow to link."""
+    for batch in batches:
+        keep = []
+        for values in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            width = min(map(len, values))
+            a, b = (np.frombuffer(v, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int64) for v in values)
+            keep.append((100 + percent) * np.minimum(a, b).sum() >= percent * (a.sum() + b.sum()))
+        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets have ``percent`` of their union in common."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -297,11 +319,10 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 first.append(h[np.lexsort((h, weight))[:len(h) - _least(len(h), percent) + 1 if len(h) else 0]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([set_id(h) for h in sets], pa.int64()), pa.array([len(h) for h in sets], pa.int64()),
-                 pa.array([c.reshape(GROUPS, -1).sum(axis=1) for c in counts], pa.list_(pa.int32())),
                  pa.array([c.tobytes() for c in counts], pa.binary()), pa.array(first, pa.list_(pa.int64()))],
-                names=["key", "node", "size", "most", "counts", "first"])
+                names=["key", "node", "size", "counts", "first"])
 
-    marks = stored(texts.mapInArrow(describe, f"key {kind}, node long, size long, most array<int>, counts binary, first array<long>"), "similar")
+    marks = stored(texts.mapInArrow(describe, f"key {kind}, node long, size long, counts binary, first array<long>"), "similar")
     nodes = stored(marks.where("node is not null").dropDuplicates(["node"]).drop("key"), "similar")
     met = nodes.select(F.explode("first").alias("tree"), "node", "size")
     # Trees with the same points do the same work, so one of them is kept.
@@ -340,10 +361,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # First each set meets one of its trees' sets, the same for all of them.
     pairs = members.where("node != leader").select(F.least("leader", "node").alias("src"), F.greatest("leader", "node").alias("dst")).distinct()
-    side = lambda name, own: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{own}_size"), F.col("most").alias(own))
-    both = F.aggregate(F.zip_with("a", "b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    links = verified(stored(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-                            .where((100 + percent) * both >= percent * (F.col("a_size") + F.col("b_size"))).select("src", "dst"), "similar"))
+    side = lambda name, own: nodes.select(F.col("node").alias(name), F.col("counts").alias(own))
+    links = verified(stored(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst").select("src", "dst", "a", "b")
+                            .mapInArrow(partial(_bounded_pairs, percent=percent), "src long, dst long"), "similar"))
     near = members.where("n > 2").select("tree", "node")  # of two sets, both have met
     # Then, for as long as that joins many, each set meets the most promising one outside its component.
     while True:
@@ -351,7 +371,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         placed = stored(near.join(parts, "node"), "similar")
         open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
         points = placed.join(open_, "tree").join(nodes, "node")
-        found = stored(_meet(points.withColumnRenamed("counts", "value"), partial(_bounded, percent=percent),
+        found = stored(_meet(points.withColumnRenamed("counts", "value"), _of_counts, partial(_bounded, percent=percent),
                              "tree long, node long, partner long, score double", percent, page), "similar")
         near = found.select("tree", "node").distinct()
         pairs = stored(found.groupBy("node").agg(F.max_by("partner", F.struct("score", "partner")).alias("partner"))
@@ -366,7 +386,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
     points = placed.join(open_, "tree").join(nodes.drop("counts"), "node")
     points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
-    more = stored(_meet(points, partial(_verified, percent=percent), "src long, dst long", percent, page), "similar")
+    more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent, page), "similar")
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))
     placed = components.join(smallest, "component").select("node", "component_id")
