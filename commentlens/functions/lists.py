@@ -13,7 +13,7 @@ def split_all(text: Column) -> Column:
 
 def split_dropping_trailing(text: Column) -> Column:
     """Split at commas, dropping trailing empty items only (',,' gives no items)."""
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.regexp_replace(text, r",+\z", "")  # unlike $, \z stays behind a final line end
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
 
 

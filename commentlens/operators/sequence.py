@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.session import stored
+
 BLOCK_SIZE = 1 << 20
 
 
@@ -45,6 +47,19 @@ def number_in_order(df: DataFrame, base: Column, block_size: int = BLOCK_SIZE) -
             .drop("_block", "_start", "_i"))
 
 
+def number_sorted(df: DataFrame, order: list[str], base: Column) -> DataFrame:
+    """Add ``row_no``: base+1, base+2, ... over ``df`` in the order of the columns ``order``, without gaps.
+
+    Rows are dealt over tasks by ranges of that order and numbered within each range.
+    """
+    ranged = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "sequence")
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_range", _before("_n", ["_range"]).alias("_start"))
+    numbered = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return (numbered.join(starts, "_range").withColumn("row_no", base + F.col("_start") + F.col("_i"))
+            .drop("_range", "_start", "_i"))
+
+
 def key_runs(messages: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Runs of consecutive messages of a partition whose keys are equal ignoring case.
 

@@ -68,19 +68,35 @@ def _field_of(family: Column, qualifier: Column) -> Column:
     return out
 
 
-def cells_to_rows(cells: DataFrame) -> DataFrame:
-    """One analysis row per row key: for each known field the newest cell wins
+def cells_to_rows(cells: DataFrame, by: tuple[str, ...] = ("row_key",)) -> DataFrame:
+    """One analysis row per row key (or other columns ``by``): for each known field the newest cell wins
     (ties: the larger value); a field without a cell is ''.
 
     Family and qualifier match ignoring case; unknown cells are ignored, but a
     row key with only unknown cells still gives a row. One aggregation keyed by
     row key, with partial aggregation before the shuffle.
     """
-    tagged = cells.select("row_key", _field_of(F.col("family"), F.col("qualifier")).alias("_f"),
-                          F.struct("version", "value").alias("_vv"))
+    tagged = cells.select(*by, _field_of(F.col("family"), F.col("qualifier")).alias("_f"),
+                          F.struct(F.col("version"), F.col("value")).alias("_vv"))
     aggs = [F.coalesce(F.max(F.when(F.col("_f") == name, F.col("_vv")))["value"], F.lit("")).alias(name)
             for name in ROW_FIELDS]
-    return tagged.groupBy("row_key").agg(*aggs)
+    return tagged.groupBy(*by).agg(*aggs)
+
+
+def lost_rows(cells: DataFrame) -> DataFrame:
+    """Comments that no row of the store holds any more, since others were written over them.
+
+    A write is all cells of one row key and version. Of each lost comment the newest complete write (with
+    key and user) is given, with its ``old_row_key`` and ``version``; of equally new ones, that with the
+    smaller row key. ``row_key`` numbers them by version and key after the store's highest row key.
+    """
+    writes = cells_to_rows(cells, ("row_key", "version")).where("key != '' AND user != ''")
+    kept = cells_to_rows(cells).select("key").distinct()
+    newest = F.min_by(F.struct("row_key", "version", *ROW_FIELDS), F.struct(-F.col("version"), "row_key"))
+    lost = (writes.join(kept, "key", "left_anti").groupBy("key").agg(newest.alias("w"))
+            .select("w.version", F.col("w.row_key").alias("old_row_key"), *[f"w.{f}" for f in ROW_FIELDS]))
+    numbered = sequence.number_sorted(lost, ["version", "key"], max_row_key(cells))
+    return numbered.select(F.col("row_no").cast("string").alias("row_key"), *ROW_FIELDS, "old_row_key", "version")
 
 
 def tag_pairs(rows: DataFrame) -> DataFrame:

@@ -338,7 +338,56 @@ SELECT v.id, CAST(row_number() OVER (PARTITION BY v.id ORDER BY first_fetched_at
                   AS INTEGER) AS version_no, v.body, v.first_fetched_at
 FROM v JOIN m ON m.id = v.id"""
 
+CONSUMER_LAG = """
+WITH hours AS (SELECT unnest(generate_series(date_trunc('hour', min(published_at)), date_trunc('hour', max(published_at)),
+                                             INTERVAL 1 HOUR)) AS hour FROM messages),
+grid AS (SELECT * FROM (SELECT DISTINCT group_id FROM offset_commits), (SELECT DISTINCT partition FROM messages), hours),
+ends AS (SELECT g.group_id, g.partition, g.hour, coalesce(max("offset") + 1, 0) AS end_offset
+         FROM grid g LEFT JOIN messages m ON m.partition = g.partition AND m.published_at < g.hour + INTERVAL 1 HOUR GROUP BY ALL),
+commits AS (SELECT g.group_id, g.partition, g.hour,
+                   coalesce(last(committed_offset ORDER BY committed_at, committed_offset), 0) AS committed_offset
+            FROM grid g LEFT JOIN offset_commits c ON c.group_id = g.group_id AND c.partition = g.partition
+                 AND c.committed_at < g.hour + INTERVAL 1 HOUR GROUP BY ALL)
+SELECT e.group_id, e.partition, e.hour, end_offset, committed_offset, end_offset - committed_offset AS lag,
+       min(m.published_at) AS waiting_since
+FROM ends e JOIN commits c USING (group_id, partition, hour)
+LEFT JOIN messages m ON m.partition = e.partition AND m."offset" >= c.committed_offset AND m.published_at < e.hour + INTERVAL 1 HOUR
+GROUP BY ALL"""
+
+STORE_RECOVERY = f"""
+WITH {CELL_ROWS_CTE},
+fields AS (SELECT row_key, version, lower(family) || ':' || lower(qualifier) AS field, max(value) AS value
+           FROM analysis_cells GROUP BY ALL),
+writes AS (SELECT row_key, version,
+    coalesce(max(value) FILTER (field = 'key_family:key'), '') AS key, coalesce(max(value) FILTER (field = 'key_family:user'), '') AS "user",
+    coalesce(max(value) FILTER (field = 'key_family:timestamp'), '') AS "timestamp",
+    coalesce(max(value) FILTER (field = 'comment_family:comment_analysis'), '') AS comment_analysis,
+    coalesce(max(value) FILTER (field = 'comment_family:keyword'), '') AS keyword FROM fields GROUP BY ALL),
+lost AS (SELECT * FROM writes WHERE key <> '' AND "user" <> '' AND key NOT IN (SELECT key FROM cell_rows)
+         QUALIFY row_number() OVER (PARTITION BY key ORDER BY version DESC, row_key) = 1),
+top AS (SELECT coalesce(max(CAST(row_key AS HUGEINT)), 0) AS last_key FROM analysis_cells WHERE regexp_full_match(row_key, '[0-9]+'))
+SELECT CAST(last_key + row_number() OVER (ORDER BY version, key) AS VARCHAR) AS row_key, key, "user", "timestamp",
+       comment_analysis, keyword, row_key AS old_row_key, version FROM lost, top"""
+
+STREAM_AUTHOR_SESSIONS = """
+WITH rows AS (SELECT id, author.name AS author, created_utc, epoch_us(fetched_at) / 1e6 - created_utc BETWEEN 0 AND 86400 AS live
+              FROM api_comments WHERE author.name IS NOT NULL),
+comments AS (SELECT DISTINCT 'batch' AS side, id, author, created_utc FROM rows
+             UNION ALL SELECT DISTINCT 'stream', id, author, created_utc FROM rows WHERE live),
+starts AS (SELECT *, coalesce(created_utc - lag(created_utc) OVER w > 1800, true) AS fresh
+           FROM comments WINDOW w AS (PARTITION BY side, author ORDER BY created_utc, id)),
+numbered AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY side, author ORDER BY created_utc, id ROWS UNBOUNDED PRECEDING) AS n
+             FROM starts),
+sessions AS (SELECT side, author, n, min(created_utc) AS session_start, max(created_utc) AS session_end, count(*) AS comments
+             FROM numbered GROUP BY ALL)
+SELECT author, session_start, max(session_end) FILTER (side = 'stream') AS stream_end, max(comments) FILTER (side = 'stream') AS stream_count,
+       max(session_end) FILTER (side = 'batch') AS batch_end, max(comments) FILTER (side = 'batch') AS batch_count
+FROM sessions GROUP BY author, session_start"""
+
 REFERENCE_SQL = {
+    "consumer_lag": CONSUMER_LAG,
+    "store_recovery": STORE_RECOVERY,
+    "stream_author_sessions": STREAM_AUTHOR_SESSIONS,
     "keyword_tags": KEYWORD_TAGS,
     "message_parse": MESSAGE_PARSE,
     "message_rejects": MESSAGE_REJECTS,
