@@ -33,7 +33,8 @@ UNDETERMINED = "und"
 
 def letters(text: str | None) -> bytes:
     """Lower-cased letters of ``text`` with one space between words."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    found = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return found.encode() if any(map(str.isalpha, found)) else b""  # signs such as a raised 2 are no letters
 
 
 class LanguageModel:

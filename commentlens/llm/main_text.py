@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from commentlens.llm.labelled_pages import labelled_pages
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|head|title|textarea|select|button|svg|iframe|object|math"
+HIDDEN = "script|style|noscript|template|head|title|textarea|select|button|svg|iframe"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|(?=<body[\s>])|\Z)"
     r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
 #: Elements that stand inside a line of text; all others begin and end blocks.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr nobr picture source".split())
+                   "samp small span strike strong sub sup time tt u var wbr nobr picture source "
+                   "math mi mn mo ms mtext mrow mfrac msup msub msubsup msqrt".split())
 EMPTY = frozenset("area base col embed hr link meta param track".split())
 #: What the start of an element closes if it is open.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -137,11 +138,11 @@ class MainTextModel:
         back = []
         for k, block in enumerate(page):
             if k:
-                to_other, to_main = main + mo > other + oo, main + mm > other + om
+                to_other, to_main = bool(main + mo > other + oo), bool(main + mm > other + om)
                 back.append((to_other, to_main))
                 other, main = max(main + mo, other + oo), max(main + mm, other + om)
             main += self.score(block)
-        label = main > other
+        label = bool(main > other)
         out = [label] if page else []
         for step in reversed(back):
             label = step[label]

@@ -132,9 +132,12 @@ def _rerank(keep: int):
             for first in range(0, len(q), 500):
                 scores = q[first:first + 500] @ v.T
                 k = min(keep, len(v))
-                for row, best in enumerate(np.argpartition(-scores, k - 1, axis=1)[:, :k], first):
+                cuts = np.partition(scores, len(v) - k, axis=1)[:, len(v) - k]
+                for row, (own, cut) in enumerate(zip(scores, cuts), first):
+                    best = np.flatnonzero(own >= cut - 1e-12 * abs(cut))  # all that tie with the last one
                     exact = (v[best] * q[row]).sum(axis=1)  # the same for equal vectors in any block
-                    out["near"].append([{"away": -s, "ids": ids[b]} for s, b in zip(exact.tolist(), best)])
+                    found = sorted((-s, ids[b]) for s, b in zip(exact.tolist(), best))[:keep]
+                    out["near"].append([{"away": s, "ids": i} for s, i in found])
             out["query"] = queries.column("query").to_pylist()
         near = pa.list_(pa.struct([("away", pa.float64()), ("ids", pa.list_(pa.int64()))]))
         return pa.table([pa.array(out["query"], pa.int64()), pa.array(out["near"], near)], names=["query", "near"])

@@ -37,8 +37,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 MAGIC, BLOCK, END_ID = b"PACKTOK1", 4096, 0
+#: Stands for a missing document key; it sorts first, as null does.
+NO_KEY = -(1 << 63)
 #: Ids after which a task begins its next file; one document is never split.
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
 #: Characters of text per task when documents are dealt out by key.
 TASK_CHARS = 32_000_000
 #: Distinct words whose ids a worker remembers.
@@ -225,14 +227,16 @@ def write_packed(docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_i
 
     ``tokenizer`` is the path of a byte-level tokenizer file, ``folder`` a URI or absolute path that
     every executor can write. Null texts count as empty; every document ends with the end id. Rows
-    with the same key follow one another in text order. Returns the file list (``file``,
+    with the same key follow one another in text order, and those without a key come first. Returns the file list (``file``,
     ``documents``, ``ids``), which is also kept in the folder's ``index``.
     """
-    source = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     chars = source.agg(F.sum(F.length("text"))).first()[0] or 0
     dealt = source.repartitionByRange(1 + chars // task_chars, "key").sortWithinPartitions("key", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks share the cores already; threads of the tokenizer's own only take memory and time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = _tokenizer(tokenizer)
         bits = bits_for(words.tokenizer.get_vocab_size())
         part, files = TaskContext.get().partitionId(), []
@@ -257,6 +261,7 @@ def write_packed(docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_i
                     first, size = end, 0
                     if sum(map(len, encoded)) >= file_ids:
                         close()
+            pa.default_memory_pool().release_unused()  # else the pool keeps the room of long texts
         if keys:
             close()
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in files], kind) for k, kind in
@@ -297,4 +302,4 @@ def read_packed(spark: SparkSession, folder: str, with_ids: bool = False) -> Dat
     names = ["file", "key", "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
     schema = "file string, key long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return (files.mapInArrow(unpack_file, schema).join(places, "file")
-            .select("key", (F.col("start") + F.col("before")).alias("start"), *names[3:]))
+            .select(F.when(F.col("key") != NO_KEY, F.col("key")).alias("key"), (F.col("start") + F.col("before")).alias("start"), *names[3:]))

@@ -189,19 +189,22 @@ def find_links(nodes: DataFrame, parts: list[Part], distance: int = MAX_DISTANCE
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                               distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: key, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest key
-    that a chain of links reaches, its own included.
+    that a chain of links reaches, its own included. Documents without a key are linked like others; if no
+    document with a key is linked to them, their ``component_id`` is null.
 
     Texts without words share fingerprint zero and are linked like any other; repeated rows repeat.
     Copies count once in the search, so their number does not matter. Other columns are ignored.
     """
     marked = stored(fingerprints(docs, key, text, shingle), "simhash")
-    nodes = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("node")), "simhash")
+    nodes = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("least"))
+                   .withColumn("node", F.col("fingerprint")), "simhash")
     rows = nodes.count()
     pick = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / max(rows, 1))
     sample = np.array([r[0] for r in nodes.where(pick).select("fingerprint").collect()], np.int64).view(np.uint64)
     links = find_links(nodes, plan_search(np.sort(sample), rows, distance), distance)
-    component = (nodes.join(connected_components(nodes, links), "node")
-                 .select("fingerprint", F.col("component").alias("component_id")))
+    placed = stored(nodes.join(connected_components(nodes, links), "node").select("fingerprint", "component", "least"), "simhash")
+    smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    component = placed.join(smallest, "component").select("fingerprint", "component_id")
     return (marked.join(component, "fingerprint")
             .select(F.col("key").alias(key), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))

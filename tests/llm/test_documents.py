@@ -286,3 +286,13 @@ def test_repeats_of_hard_rows(hard_documents):
     assert len(found) == 10 and found[10]["n_removed"] == 0  # copies below 200 bytes stay
     assert bytes(found[15]["kept"]) == b"" and bytes(found[16]["kept"]) == b"end"
     assert repeats.remove_repeats(hard_documents.limit(0)).count() == 0
+
+
+def test_near_duplicates_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b c d"), (5, "a b c d"), (None, "quite another text here"), (4, "a B c d")], "doc_id long, text string")
+    found = simhash.near_duplicate_components(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, 4), (5, 4), (None, None), (4, 4)], key=str)
+
+
+def test_signs_are_no_letters():
+    assert language.letters("² ½ 3") == b"" and language.letters("Área 2²") != b""

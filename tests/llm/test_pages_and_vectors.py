@@ -48,8 +48,10 @@ def test_main_text_of_pages(spark):
     df = spark.createDataFrame([(k, "u", h, "x") for k, h in pages.items()], "page_id long, url string, html string, text string")
     rows = {r["page_id"]: r for r in main_text.extract_main_text(df, main_text.train_main_text()).collect()}
     whole = "A title\nFirst & bold text\nSecond one. More."
-    assert [rows[k]["text"] for k in range(1, 7)] == [whole, "", "", "", "A title\nF", whole]
+    assert [rows[k]["text"] for k in range(1, 7)] == [whole, "", "", "", "A title\nFirst &", whole]
     assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
+    formula = "<article><p>Area <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.</p><object>Not shown</object></article>"
+    assert [b.text for b in main_text.blocks(formula)] == ["Area a=1 holds.", "Not shown"]
 
 
 def test_viterbi_finds_the_best_labelling():

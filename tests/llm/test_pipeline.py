@@ -6,6 +6,21 @@ import corpus_pipeline
 from commentlens.session import stored
 
 
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    text = "one text that stands in four equal rows and is as long as it has to be"
+    rows = [(7, text, "en", "s", 1)] * 4 + [(None, "a text without an id", "en", "s", 1)] + [(k, f"{k} " * (k + 9), "en", "s", 1) for k in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, copies long")
+    kept = stored(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)), "test")
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert ids.count(7) == 1 and ids.count(None) == 1
+    mixed = corpus_pipeline.mix_to_targets(spark, kept, str(tmp_path))
+    assert mixed.columns == docs.columns
+    counts = [r["doc_id"] for r in mixed.collect()]
+    assert max(counts.count(k) for k in set(counts)) <= 2
+    packed = corpus_pipeline.pack_tokens(spark, docs, str(tmp_path)).orderBy("start").collect()
+    assert [r["doc_id"] for r in packed][:5] == [None, 7, 7, 7, 7] and len(packed) == len(rows)
+
+
 def test_stages_take_effect(spark, tmp_path):
     draw = random.Random(1)
     text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
