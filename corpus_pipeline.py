@@ -30,9 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates, and one row of each id.
+
+    Documents without an id can't be told apart afterwards, so they all stay.
+    """
     groups = simhash.near_duplicate_components(docs)
-    return _without(docs, groups.where("doc_id != component_id"))
+    kept = _without(docs, groups.where("doc_id != component_id"))
+    again = stored(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "pipeline")
+    if again.isEmpty():
+        return kept
+    return _without(kept, again).unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +49,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that every source has its target amount of words."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    """Repeats or leaves out documents so that every source has its target amount of words.
+
+    Rows that share an id, or have none, are repeated equally often.
+    """
+    copies = (mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.max("copies").alias("_copies")))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy"))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
