@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Spark's setting that frees a job's shuffle files at its end instead of when the driver collects garbage.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "commentlens",
@@ -69,8 +71,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a fresh run folder and read back.
 
     What follows reads the result instead of computing it again, and a lost
-    executor costs no more than a read.
+    executor costs no more than a read. The shuffle files behind it are freed at once.
     """
-    path = f"{run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
+    path, conf = f"{run_dir(df.sparkSession, job)}/rows", df.sparkSession.conf
+    before = conf.get(CLEANUP_CONF, "false")
+    conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
