@@ -215,6 +215,16 @@ def _met_before(one: pa.ListArray, two: pa.ListArray, tree: int) -> np.ndarray:
     return held[0] @ held[1].T > 0
 
 
+def _most_shared(one: list[bytes], two: list[bytes]) -> np.ndarray:
+    """What each two points can have in common at most: the sum of their smaller counts."""
+    width = min(map(len, one + two))
+    a, b = (np.array([np.frombuffer(c, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for c in side]) for side in (one, two))
+    both = np.zeros((len(one), len(two)), np.int64)
+    for g in range(width):
+        both += np.minimum(a[:, g, None], b[None, :, g])
+    return both
+
+
 def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Each point that its counts allow to link to another part, with the most promising partner there."""
     for batch in batches:
@@ -222,14 +232,9 @@ def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
             ids, sizes, parts, trees, counts = one = _columns(left)
             ids2, sizes2, parts2, trees2, counts2 = _columns(right) if right.is_valid else one
-            width = min(map(len, counts + counts2))
-            counts, counts2 = (np.array([np.frombuffer(c, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for c in side])
-                               for side in (counts, counts2))
-            both = np.zeros((len(ids), len(ids2)), np.int64)
-            for g in range(counts.shape[1]):
-                both += np.minimum(counts[:, g, None], counts2[None, :, g])
-            total = sizes[:, None] + sizes2
-            score = np.where((parts[:, None] != parts2) & ~_met_before(trees, trees2, tree.as_py()) & ((100 + percent) * both >= percent * total), both / total, 0.0)
+            shared = _most_shared(counts, counts2) / (sizes[:, None] + sizes2)
+            score = np.where((parts[:, None] != parts2) & ~_met_before(trees, trees2, tree.as_py())
+                             & ((100 + percent) * shared >= percent - 1e-9), shared, 0.0)
             for own, other, table in ((ids, ids2, score), (ids2, ids, score.T)):
                 best, at = table.argmax(axis=1), np.flatnonzero(table.any(axis=1))
                 for column, values in zip(rows, ([tree.as_py()] * len(at), own[at], other[best[at]], table[at, best[at]])):
@@ -273,9 +278,11 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
                     part = joined[part]
                 return part
 
-            ids, _, parts, trees, _ = pages[0]
-            ids2, _, parts2, trees2, _ = pages[-1]
+            ids, sizes, parts, trees, _ = pages[0]
+            ids2, sizes2, parts2, trees2, _ = pages[-1]
+            counts = [[group_counts(h).tobytes() for h in side] for side in sets]
             done = _met_before(trees, trees2, tree.as_py())
+            done |= (100 + percent) * _most_shared(counts[0], counts[-1]) < percent * (sizes[:, None] + sizes2)
             for i, own in enumerate(parts.tolist()):
                 for j in range(i + 1 if len(pages) == 1 else 0, len(ids2)):
                     one, two = root(own), root(int(parts2[j]))
@@ -380,11 +387,13 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = links.unionByName(new)
         if 4 * new.count() <= pairs.count():
             break
-    # What may still link is compared in full.
+    # What may still link is compared in full. Trees that share a set are one by now, so each set travels once.
     parts = connected_components(nodes, links).withColumnRenamed("component", "part")
-    placed = stored(near.join(parts, "node"), "similar")
+    ties = near.join(near.groupBy("tree").agg(F.min("node").alias("src")), "tree").select("src", F.col("node").alias("dst"))
+    groups = connected_components(near, ties).withColumnRenamed("component", "tree")
+    placed = stored(groups.join(parts, "node"), "similar")
     open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
-    points = placed.join(open_, "tree").join(nodes.drop("counts"), "node")
+    points = stored(placed.join(open_, "tree").join(nodes.select("node", "size"), "node").withColumn("trees", F.array("tree")), "similar")
     points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
     more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent, page), "similar")
     components = connected_components(nodes, links.unionByName(more))
