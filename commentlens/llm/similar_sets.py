@@ -36,6 +36,8 @@ SHINGLE, PERCENT, GROUPS = 4, 85, 64
 SAMPLE, FREQUENT = 5_000, 5
 #: Points on a page of the tree.
 PAGE = 128
+#: Pages with whole sets on them hold fewer points, since a long text's set takes hundreds of kilobytes.
+SET_PAGE_SHARE = 4
 #: Bytes of text hashed at once; a longer text is one piece.
 BLOCK_BYTES = 2_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -395,7 +397,8 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
     points = stored(placed.join(open_, "tree").join(nodes.select("node", "size"), "node").withColumn("trees", F.array("tree")), "similar")
     points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
-    more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent, page), "similar")
+    more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent,
+                         max(1, page // SET_PAGE_SHARE)), "similar")
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))
     placed = components.join(smallest, "component").select("node", "component_id")
