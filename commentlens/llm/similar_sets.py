@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.llm.simhash import FOLD
@@ -196,6 +197,18 @@ def _meet(points: DataFrame, groups: Callable, compare: Callable, schema: str, p
     return alone.unionByName(apart).mapInArrow(compare, schema)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 64) -> Iterator[None]:
+    """Rows that carry whole sets reach Python in small batches, since a batch is held in memory at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _columns(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray, list[bytes]]:
     columns = points.values.flatten()
     return (*(c.to_numpy() for c in columns[:3]), columns[3], columns[4].to_pylist())
@@ -364,9 +377,10 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def verified(pairs: DataFrame) -> DataFrame:
         sets = sets_of(pairs.select(F.col("src").alias("node")).union(pairs.select("dst")))
-        return stored(pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
-                      .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst")
-                      .select("src", "dst", "a", "b").mapInArrow(partial(_verified_pairs, percent=percent), "src long, dst long"), "similar")
+        with _small_batches(docs.sparkSession):
+            return stored(pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
+                          .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst")
+                          .select("src", "dst", "a", "b").mapInArrow(partial(_verified_pairs, percent=percent), "src long, dst long"), "similar")
 
     # First each set meets one of its trees' sets, the same for all of them.
     pairs = members.where("node != leader").select(F.least("leader", "node").alias("src"), F.greatest("leader", "node").alias("dst")).distinct()
@@ -397,8 +411,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
     points = stored(placed.join(open_, "tree").join(nodes.select("node", "size"), "node").withColumn("trees", F.array("tree")), "similar")
     points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
-    more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent,
-                         max(1, page // SET_PAGE_SHARE)), "similar")
+    with _small_batches(docs.sparkSession):
+        more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent,
+                             max(1, page // SET_PAGE_SHARE)), "similar")
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))
     placed = components.join(smallest, "component").select("node", "component_id")
