@@ -199,14 +199,16 @@ def _meet(points: DataFrame, groups: Callable, compare: Callable, schema: str, p
 
 @contextmanager
 def _small_batches(spark: SparkSession, rows: int = 64) -> Iterator[None]:
-    """Rows that carry whole sets reach Python in small batches, since a batch is held in memory at once."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+    """Rows that carry whole sets are read and reach Python in small batches, since a batch is held in memory at once."""
+    names = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(name) for name in names]
+    for name in names:
+        spark.conf.set(name, str(rows))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
 
 
 def _columns(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray, list[bytes]]:
@@ -412,8 +414,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     points = stored(placed.join(open_, "tree").join(nodes.select("node", "size"), "node").withColumn("trees", F.array("tree")), "similar")
     points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
     with _small_batches(docs.sparkSession):
-        more = stored(_meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent,
-                             max(1, page // SET_PAGE_SHARE)), "similar")
+        pages = _meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent, max(1, page // SET_PAGE_SHARE))
+    with _small_batches(docs.sparkSession, 1):  # each row holds two pages of whole sets
+        more = stored(pages, "similar")
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))
     placed = components.join(smallest, "component").select("node", "component_id")
