@@ -43,14 +43,20 @@ def _absent_or_null(v: str, name: str) -> str:
     return f"({_field(v, name)} IS NULL OR is_variant_null({_field(v, name)}))"
 
 
-def reject_reason_sql(key: str, lowered: str, parsed: str) -> str:
+def key_or_id_sql(key: str, parsed: str) -> str:
+    """SQL of the key, or of the comment's id where the key is null and the id isn't empty."""
+    return f"coalesce({key}, nullif(try_variant_get({parsed}, '$.id', 'string'), ''))"
+
+
+def reject_reason_sql(key: str, lowered: str, parsed: str, any_field: bool = False) -> str:
     """SQL for the first reason a message cannot be accepted, or null when accepted.
 
     ``lowered`` names the lower-cased value and ``parsed`` its VARIANT. A value is
     one JSON object only when it parses, its top level is an object and nothing
     but white space follows the object. The parser stops after the first value, so
     unless the first closing brace is also the last character, the text must also
-    parse as the only item of an array and as a field of an object.
+    parse as the only item of an array and as a field of an object. With ``any_field``,
+    fields that a comment doesn't have are no reason.
     """
     as_map = f"try_variant_get({parsed}, '$', 'map<string,variant>')"
     allowed = ", ".join(f"'{f}'" for f in COMMENT_FIELDS)
@@ -65,10 +71,11 @@ def reject_reason_sql(key: str, lowered: str, parsed: str) -> str:
     checks.append(f"({_absent_or_null(parsed, 'over_18')} OR {_kind(parsed, 'over_18')} = 'BOOLEAN')")
     checks.append(f"({_absent_or_null(parsed, 'timestamp')} OR {_kind(parsed, 'timestamp')} "
                   f"IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith({_kind(parsed, 'timestamp')}, 'DECIMAL'))")
+    unknown = "false" if any_field else f"size(array_except(map_keys({as_map}), array({allowed}))) > 0"
     return (
         f"CASE WHEN {key} IS NULL THEN '{NULL_KEY}' "
         f"WHEN {lowered} IS NULL OR NOT coalesce({is_object}, false) THEN '{BAD_JSON}' "
-        f"WHEN size(array_except(map_keys({as_map}), array({allowed}))) > 0 THEN '{UNKNOWN_FIELD}' "
+        f"WHEN {unknown} THEN '{UNKNOWN_FIELD}' "
         f"WHEN NOT coalesce({_kind(parsed, 'author')} = 'STRING', false) THEN '{NO_AUTHOR}' "
         f"WHEN NOT coalesce({' AND '.join(checks)}, false) THEN '{BAD_TYPE}' END")
 

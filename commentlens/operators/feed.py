@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions import timefmt
@@ -145,13 +145,42 @@ def over18_share_by_forum(state: DataFrame) -> DataFrame:
 TICKER = r"(?<![\p{L}\p{N}$])\$([A-Za-z]{1,5})(?![\p{L}\p{N}])"
 
 
+def tickers(body: Column) -> Column:
+    """The different stock tickers that a text mentions, in upper case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(TICKER), 1), F.upper))
+
+
 def ticker_mentions(state: DataFrame) -> DataFrame:
     """Comments and authors per UTC day and stock ticker mentioned, and the change in
     comments from the calendar day before (0 there if it had none)."""
-    tickers = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(TICKER), 1), F.upper))
     daily = (state.select(timefmt.utc_date_of(F.col("created_utc")).alias("day"), "author",
-                          F.explode(tickers).alias("ticker"))
+                          F.explode(tickers(F.col("body"))).alias("ticker"))
              .groupBy("day", "ticker").agg(F.count(F.lit(1)).alias("comments"),
                                            F.count_distinct("author").alias("authors")))
     before = Window.partitionBy("ticker").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     return daily.withColumn("change", F.col("comments") - F.coalesce(F.sum("comments").over(before), F.lit(0)))
+
+
+def ticker_echoes(state: DataFrame, window: float = 600.0, min_echoes: int = 3, block: float = 3600.0) -> DataFrame:
+    """Pairs of authors of whom one keeps mentioning the other's stock tickers within ``window`` seconds.
+
+    A comment echoes the last comment on the ticker by another author before it. Each ticker's comments
+    are cut into ``block`` seconds, so that a popular one is spread over many tasks; what was written up
+    to ``window`` seconds before a block is at hand there as well.
+    """
+    number = F.floor(F.col("created_utc") / block)
+    # A second more than needed, since times are floating-point numbers.
+    blocks = F.sequence(number, F.floor((F.col("created_utc") + window + 1) / block))
+    mentions = (state.where("author IS NOT NULL")
+                .select("id", "author", "created_utc", number.alias("own"), F.explode(tickers(F.col("body"))).alias("ticker"), blocks.alias("blocks"))
+                .withColumn("block", F.explode("blocks")))
+    order = Window.partitionBy("ticker", "block").orderBy("created_utc", "id")
+    before = F.lag(F.struct("author", "created_utc")).over(order)
+    # Where the author changes, the comment just before is the last one by somebody else.
+    turn = mentions.withColumn("before", before).withColumn("before", F.when(F.col("before.author") != F.col("author"), F.col("before")))
+    echoes = (turn.withColumn("first", F.last("before", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("delay", F.col("created_utc") - F.col("first.created_utc"))
+              .where((F.col("block") == F.col("own")) & (F.col("delay") <= window)))
+    return (echoes.groupBy(F.col("first.author").alias("leader"), F.col("author").alias("follower"))
+            .agg(F.count(F.lit(1)).alias("echoes"), F.count_distinct("ticker").alias("tickers"), F.avg("delay").alias("mean_delay"))
+            .where(F.col("echoes") >= min_echoes))

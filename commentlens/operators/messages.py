@@ -25,6 +25,18 @@ def classify(messages: DataFrame) -> DataFrame:
     return parsed.selectExpr(*keep, info)
 
 
+def repaired(messages: DataFrame) -> DataFrame:
+    """Rejected messages that are acceptable once unknown fields are ignored and a null ``key`` is replaced
+    by the comment's id; with ``lowered``, ``comment`` and the ``reason`` of their rejection."""
+    parsed = (messages.withColumn("lowered", F.lower("value")).withColumn("_parsed", J.parse_lowered(F.col("lowered"))))
+    key = J.key_or_id_sql("key", "_parsed")
+    info = (f"inline(array(named_struct('reason', {J.reject_reason_sql('key', 'lowered', '_parsed')}, "
+            f"'_left', {J.reject_reason_sql(key, 'lowered', '_parsed', any_field=True)}, "
+            f"'_key', {key}, 'comment', {J.comment_fields_sql('_parsed')})))")
+    found = parsed.selectExpr(*[f"`{c}`" for c in parsed.columns if c != "_parsed"], info)
+    return found.where("reason IS NOT NULL AND _left IS NULL").withColumn("key", F.col("_key")).drop("_left", "_key")
+
+
 def accepted(messages: DataFrame) -> DataFrame:
     """Accepted messages with their lower-cased text and typed comment struct."""
     return classify(messages).where(F.col("reason").isNull()).drop("reason")
@@ -94,6 +106,11 @@ def resume_positions(commits: DataFrame, group: str = "tagger-main") -> DataFram
             .groupBy("partition").agg(latest.alias("resume_offset")))
 
 
+def committed(messages: DataFrame, commits: DataFrame, group: str = "tagger-main") -> DataFrame:
+    """Messages before the offset from which a consumer group resumes."""
+    return messages.join(resume_positions(commits, group), "partition").where("offset < resume_offset").drop("resume_offset")
+
+
 def remaining(messages: DataFrame, commits: DataFrame, group: str = "tagger-main") -> DataFrame:
     """Messages a consumer group must still process after a restart.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from commentlens.functions import lists as L
 from commentlens.functions import timefmt
 from commentlens.operators import sequence
+from commentlens.session import stored
 
 KEY_FAMILY = "key_family"
 COMMENT_FAMILY = "comment_family"
@@ -68,6 +69,14 @@ def _field_of(family: Column, qualifier: Column) -> Column:
     return out
 
 
+def newest_cells(cells: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Version and value of the newest cell (ties: the larger value) of each known field, null if there is
+    none; one row per combination of the columns ``by``."""
+    tagged = cells.select(*by, _field_of(F.col("family"), F.col("qualifier")).alias("_f"),
+                          F.struct(F.col("version"), F.col("value")).alias("_vv"))
+    return tagged.groupBy(*by).agg(*(F.max(F.when(F.col("_f") == name, F.col("_vv"))).alias(name) for name in ROW_FIELDS))
+
+
 def cells_to_rows(cells: DataFrame, by: tuple[str, ...] = ("row_key",)) -> DataFrame:
     """One analysis row per row key (or other columns ``by``): for each known field the newest cell wins
     (ties: the larger value); a field without a cell is ''.
@@ -76,11 +85,20 @@ def cells_to_rows(cells: DataFrame, by: tuple[str, ...] = ("row_key",)) -> DataF
     row key with only unknown cells still gives a row. One aggregation keyed by
     row key, with partial aggregation before the shuffle.
     """
-    tagged = cells.select(*by, _field_of(F.col("family"), F.col("qualifier")).alias("_f"),
-                          F.struct(F.col("version"), F.col("value")).alias("_vv"))
-    aggs = [F.coalesce(F.max(F.when(F.col("_f") == name, F.col("_vv")))["value"], F.lit("")).alias(name)
-            for name in ROW_FIELDS]
-    return tagged.groupBy(*by).agg(*aggs)
+    return newest_cells(cells, by).select(*by, *(F.coalesce(F.col(name)["value"], F.lit("")).alias(name) for name in ROW_FIELDS))
+
+
+def rows_of_comments(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """``row_key``, ``key``, ``user`` and number of ``cells`` of every stored row of the comments in ``keys``.
+
+    ``keys`` has one column ``comment_key``, in lower case. Only the cells of rows that ever held one of
+    these keys are put together.
+    """
+    held = cells.where(_field_of(F.col("family"), F.col("qualifier")) == "key").join(keys, F.lower("value") == F.col("comment_key"), "left_semi")
+    own = stored(cells.join(held.select("row_key").distinct(), "row_key", "left_semi"), "store")
+    sizes = own.groupBy("row_key").agg(F.count(F.lit(1)).alias("cells"))
+    return (cells_to_rows(own).where("key != ''").join(keys, F.lower("key") == F.col("comment_key"), "left_semi")
+            .join(sizes, "row_key").select("row_key", "key", "user", "cells"))
 
 
 def lost_rows(cells: DataFrame) -> DataFrame:
@@ -107,6 +125,11 @@ def tag_pairs(rows: DataFrame) -> DataFrame:
                                 "_p.category", "_p.keyword")
 
 
+def category_list(pairs: Column) -> Column:
+    """The categories of re-paired lists, joined with ',': General if there are no pairs."""
+    return F.when(F.size(pairs) == 0, F.lit("General")).otherwise(L.joined(pairs, "category"))
+
+
 def analysis_view(rows: DataFrame) -> DataFrame:
     """Complete stored rows (key and user both non-empty) as five strings, lists
     re-paired, with General for rows without pairs."""
@@ -114,8 +137,7 @@ def analysis_view(rows: DataFrame) -> DataFrame:
     complete = rows.where((F.col("key") != "") & (F.col("user") != ""))
     return complete.select(
         "row_key", "key", "user",
-        F.when(F.size(pairs) == 0, F.lit("General")).otherwise(L.joined(pairs, "category"))
-        .alias("comment_analysis"),
+        category_list(pairs).alias("comment_analysis"),
         F.when(F.size(pairs) == 0, F.lit("")).otherwise(L.joined(pairs, "keyword")).alias("keyword"),
         "timestamp")
 

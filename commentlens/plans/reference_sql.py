@@ -384,7 +384,69 @@ SELECT author, session_start, max(session_end) FILTER (side = 'stream') AS strea
        max(session_end) FILTER (side = 'batch') AS batch_end, max(comments) FILTER (side = 'batch') AS batch_count
 FROM sessions GROUP BY author, session_start"""
 
+# ---- the tag store against the message log, and what the feed talks about -----------------
+
+TAGGED_VIEW_CTE = VIEW_CTE.replace("analysis_cells", "tagged_cells")
+
+STORE_AUDIT = f"""
+WITH {CLASSIFIED_MESSAGES},
+{TAGGED_VIEW_CTE},
+pos AS (SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS resume
+        FROM offset_commits WHERE group_id = 'tagger-main' GROUP BY "partition"),
+sent AS (SELECT lower(key) AS comment_key, count(*) AS n FROM classified JOIN pos USING ("partition")
+         WHERE reason IS NULL AND "offset" < resume GROUP BY 1),
+held AS (SELECT lower(key) AS comment_key, count(*) AS n FROM cell_rows WHERE key <> '' GROUP BY 1)
+SELECT comment_key, coalesce(sent.n, 0) AS deliveries, coalesce(held.n, 0) AS stored_rows
+FROM sent FULL JOIN held USING (comment_key) WHERE coalesce(sent.n, 0) <> coalesce(held.n, 0)"""
+
+TAG_DRIFT = f"""
+WITH {MATCHES_CTE},
+{TAGGED_VIEW_CTE},
+first AS (SELECT lower(key) AS comment_key, arg_min("partition", (published_at, "partition", "offset")) AS "partition",
+                 arg_min("offset", (published_at, "partition", "offset")) AS "offset" FROM parsed GROUP BY 1),
+sides AS (SELECT 'stored' AS side, unnest(string_split(v.comment_analysis, ',')) AS category
+         FROM view v JOIN first f ON lower(v.key) = f.comment_key
+         UNION ALL SELECT 'fresh', m.category FROM view v JOIN first f ON lower(v.key) = f.comment_key
+         JOIN matches m ON m."partition" = f."partition" AND m."offset" = f."offset"),
+counts AS (SELECT category, count(*) FILTER (side = 'stored') AS stored_matches, count(*) FILTER (side = 'fresh') AS fresh_matches
+           FROM sides GROUP BY category),
+shares AS (SELECT *, stored_matches / sum(stored_matches) OVER () AS stored_share, fresh_matches / sum(fresh_matches) OVER () AS fresh_share
+           FROM counts)
+SELECT *, fresh_share - stored_share AS drift FROM shares"""
+
+# The whole store as it was at each hour's end, its row keys told apart by the hour.
+CATEGORY_HISTORY = f"""
+WITH hours AS (SELECT DISTINCT version // 3600000 AS h FROM analysis_cells),
+cells_then AS (SELECT h || ':' || row_key AS row_key, family, qualifier, value, version
+               FROM hours JOIN analysis_cells ON version < (h + 1) * 3600000),
+{VIEW_CTE.replace("analysis_cells", "cells_then")}
+SELECT to_timestamp(h * 3600) AS hour, category, count(*) AS comment_count
+FROM (SELECT CAST(split_part(row_key, ':', 1) AS BIGINT) AS h, unnest(string_split(comment_analysis, ',')) AS category FROM view)
+GROUP BY ALL"""
+
+ERASE_DELETED_COMMENTS = f"""
+WITH {PARSED_MESSAGES},
+{TAGGED_VIEW_CTE}
+SELECT row_key, key, "user", (SELECT count(*) FROM tagged_cells c WHERE c.row_key = r.row_key) AS cells
+FROM cell_rows r WHERE key <> '' AND lower(key) IN (SELECT lower(key) FROM parsed WHERE body IN ('[deleted]', '[removed]'))"""
+
+TICKER_ECHOES = f"""
+WITH state AS ({LATEST_COMMENT_STATE}),
+pieces AS (SELECT id, author, created_utc, unnest(regexp_extract_all(body, '[$\\pL\\pN]+')) AS piece FROM state WHERE author IS NOT NULL),
+mentions AS (SELECT DISTINCT id, author, created_utc, upper(regexp_extract(piece, '^\\$([A-Za-z]{{1,5}})$', 1)) AS ticker
+             FROM pieces WHERE regexp_full_match(piece, '\\$[A-Za-z]{{1,5}}')),
+echoes AS (SELECT b.author AS leader, a.author AS follower, a.ticker, a.created_utc - b.created_utc AS delay
+           FROM mentions a JOIN mentions b ON a.ticker = b.ticker AND a.author <> b.author AND (b.created_utc, b.id) < (a.created_utc, a.id)
+           QUALIFY row_number() OVER (PARTITION BY a.ticker, a.id ORDER BY b.created_utc DESC, b.id DESC) = 1)
+SELECT leader, follower, count(*) AS echoes, count(DISTINCT ticker) AS tickers, avg(delay) AS mean_delay
+FROM echoes WHERE delay <= 600 GROUP BY leader, follower HAVING count(*) >= 3"""
+
 REFERENCE_SQL = {
+    "store_audit": STORE_AUDIT,
+    "tag_drift": TAG_DRIFT,
+    "category_history": CATEGORY_HISTORY,
+    "erase_deleted_comments": ERASE_DELETED_COMMENTS,
+    "ticker_echoes": TICKER_ECHOES,
     "consumer_lag": CONSUMER_LAG,
     "store_recovery": STORE_RECOVERY,
     "stream_author_sessions": STREAM_AUTHOR_SESSIONS,

@@ -66,6 +66,7 @@ TABLES = {
     "messages": MESSAGES,
     "offset_commits": OFFSET_COMMITS,
     "analysis_cells": ANALYSIS_CELLS,
+    "tagged_cells": ANALYSIS_CELLS,
     "keyword_dictionary": KEYWORD_DICTIONARY,
     "watched_forums": WATCHED_FORUMS,
 }

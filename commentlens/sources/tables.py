@@ -53,6 +53,11 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "analysis_cells")
 
 
+def tagged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store that the tagger writes from the message log."""
+    return read_table(spark, data_dir, "tagged_cells")
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_comments")
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("api_comments", "messages", "offset_commits", "analysis_cells",
+TABLE_NAMES = ("api_comments", "messages", "offset_commits", "analysis_cells", "tagged_cells",
                "keyword_dictionary", "watched_forums")
 
 
