@@ -4,7 +4,7 @@ Shingles are hashed into ``GROUPS`` groups, and a document is the point of its
 counts per group. Two sets have no more shingles in common than the sum of the
 smaller counts over all groups, so points, and whole pages of points by their
 largest counts, are passed over when that sum is too small. What is left is
-compared shingle by shingle.
+compared by finer counts and then shingle by shingle.
 
 In so many dimensions every page lies near every other, so one tree over all
 points would compare nearly all of them. Each tree therefore holds only sets
@@ -17,7 +17,7 @@ so thousands of near copies cost as many comparisons, not their square.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -37,8 +37,8 @@ SHINGLE, PERCENT, GROUPS = 4, 85, 64
 SAMPLE, FREQUENT = 5_000, 5
 #: Points on a page of the tree.
 PAGE = 128
-#: Pages with whole sets on them hold fewer points, since a long text's set takes hundreds of kilobytes.
-SET_PAGE_SHARE = 4
+#: Hashes that a group holds on average, at most: of points in a tree, and where two points are compared alone.
+LOAD, PAIR_LOAD = 8, 2
 #: Bytes of text hashed at once; a longer text is one piece.
 BLOCK_BYTES = 2_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -120,12 +120,12 @@ def frequent_shingles(texts: DataFrame, shingle: int, sample: int, frequent: int
     return found[order], np.array([r["count"] for r in rows], np.int64)[order]
 
 
-def group_counts(hashes: np.ndarray) -> np.ndarray:
-    """How many hashes fall into each group: at least ``GROUPS``, and twice as many while they hold over 8 on average.
+def group_counts(hashes: np.ndarray, load: int = LOAD) -> np.ndarray:
+    """How many hashes fall into each group: at least ``GROUPS``, and twice as many while they hold over ``load`` on average.
 
     Groups are told apart by leading bits, so neighbouring ones add up to those of a smaller set.
     """
-    bits = max(int(GROUPS - 1).bit_length(), (len(hashes) // 4).bit_length() - 1)
+    bits = max(int(GROUPS - 1).bit_length(), (2 * len(hashes) // load).bit_length() - 1)
     while True:
         counts = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
         if counts.max() < 256:
@@ -137,21 +137,17 @@ def _of_counts(value: bytes) -> np.ndarray:
     return np.frombuffer(value, np.uint8).reshape(GROUPS, -1).sum(axis=1, dtype=np.int32)
 
 
-def _of_set(value: bytes) -> np.ndarray:
-    return _of_counts(group_counts(np.frombuffer(value, np.uint64)).tobytes())
-
-
 def _least(size: int, percent: int) -> int:
     """Shingles that a set of ``size`` must share with any set it links to."""
     return -(-percent * size // 100)
 
 
 #: What a page holds of each point.
-POINT = ["node", "size", "part", "trees", "value"]
+POINT = ["node", "size", "part", "trees", "counts"]
 
 
-def _pages(batches: Iterator[pa.RecordBatch], page: int, groups: Callable) -> Iterator[pa.RecordBatch]:
-    """Cuts sorted points into pages of one tree each; ``groups`` gives the counts of a point's value."""
+def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBatch]:
+    """Cuts sorted points into pages of one tree each."""
     part, number = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         tree = batch.column("tree").to_numpy()
@@ -161,7 +157,7 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int, groups: Callable) -> It
         rows = {n: [] for n in names}
         points = pa.StructArray.from_arrays([batch.column(c) for c in POINT], names=POINT)
         sizes, parts = batch.column("size").to_numpy(), batch.column("part").to_numpy()
-        most = np.array([groups(v) for v in batch.column("value").to_pylist()])
+        most = np.array([_of_counts(v) for v in batch.column("counts").to_pylist()])
         for a, b in zip(edges, edges[1:]):
             own = parts[a] if (parts[a:b] == parts[a]).all() else None
             for name, value in zip(names, (tree[a], part + number, sizes[a:b].min(), sizes[a:b].max(), own, most[a:b].max(axis=0))):
@@ -173,20 +169,22 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int, groups: Callable) -> It
             yield pa.RecordBatch.from_arrays([*(pa.array(rows[n], t) for n, t in zip(names, kinds)), lists], names=names)
 
 
-def _meet(points: DataFrame, groups: Callable, compare: Callable, schema: str, percent: int, page: int) -> DataFrame:
-    """Applies ``compare`` to every two pages of a tree, and each page with itself, that may hold a link.
+def _meet(points: DataFrame, page: int, percent: int) -> DataFrame:
+    """Every two pages ``a`` and ``b`` of a tree that may hold a link, and each page with itself (``b`` is null).
 
     ``points``: ``tree``, ``node``, ``size``, ``part`` (points of one part need no comparison), ``trees``
-    (all trees of the node) and ``value`` (what ``compare`` reads: counts per group or the set itself).
+    (all trees of the node) and ``counts``.
     """
+    # Two points are compared in the first tree that holds both, so later ones aren't needed there.
+    points = points.withColumn("trees", F.filter("trees", lambda t: t < F.col("tree")))
     order = ["tree", "size", "node"]
     pages = stored(points.select("tree", *POINT).repartitionByRange(*order)
                    .sortWithinPartitions(*order).mapInArrow(
-        partial(_pages, page=page, groups=groups), "tree long, page long, low long, high long, part long, most array<int>, "
-                                    "points array<struct<node:long,size:long,part:long,trees:array<long>,value:binary>>"), "similar")
+        partial(_pages, page=page), "tree long, page long, low long, high long, part long, most array<int>, "
+                                    "points array<struct<node:long,size:long,part:long,trees:array<long>,counts:binary>>"), "similar")
     # A page is compared with itself where it lies; only trees of several pages are shuffled.
     alone = pages.where("part is null").select(F.col("points").alias("a"), F.lit(None).cast(pages.schema["points"].dataType).alias("b"), "tree")
-    several = pages.join(pages.groupBy("tree").count().where("count > 1").select("tree"), "tree")
+    several = pages.join(stored(pages.groupBy("tree").count().where("count > 1").select("tree"), "similar"), "tree")
     a, b = several.alias("a"), several.alias("b")
     shared = F.aggregate(F.zip_with("a.most", "b.most", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     near = ((F.col("a.tree") == F.col("b.tree")) & (F.col("a.page") < F.col("b.page"))
@@ -194,7 +192,7 @@ def _meet(points: DataFrame, groups: Callable, compare: Callable, schema: str, p
             & (100 * F.col("a.high") >= percent * F.col("b.low")) & (100 * F.col("b.high") >= percent * F.col("a.low"))
             & ((100 + percent) * shared >= percent * (F.col("a.low") + F.col("b.low"))))
     apart = a.join(b, near).select(F.col("a.points").alias("a"), F.col("b.points").alias("b"), F.col("a.tree").alias("tree"))
-    return alone.unionByName(apart).mapInArrow(compare, schema)
+    return alone.unionByName(apart)
 
 
 @contextmanager
@@ -242,24 +240,37 @@ def _most_shared(one: list[bytes], two: list[bytes]) -> np.ndarray:
     return both
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _scores(batch: pa.RecordBatch, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each two pages the tree, their nodes, and a score above 0 where counts allow points of different parts to link."""
+    for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
+        ids, sizes, parts, trees, counts = one = _columns(left)
+        ids2, sizes2, parts2, trees2, counts2 = _columns(right) if right.is_valid else one
+        shared = _most_shared(counts, counts2) / (sizes[:, None] + sizes2)
+        yield tree.as_py(), ids, ids2, np.where((parts[:, None] != parts2) & ~_met_before(trees, trees2, tree.as_py())
+                                                & ((100 + percent) * shared >= percent - 1e-9), shared, 0.0)
+
+
+def _best(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Each point that its counts allow to link to another part, with the most promising partner there."""
     for batch in batches:
         rows: list[list] = [[], [], [], []]
-        for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
-            ids, sizes, parts, trees, counts = one = _columns(left)
-            ids2, sizes2, parts2, trees2, counts2 = _columns(right) if right.is_valid else one
-            shared = _most_shared(counts, counts2) / (sizes[:, None] + sizes2)
-            score = np.where((parts[:, None] != parts2) & ~_met_before(trees, trees2, tree.as_py())
-                             & ((100 + percent) * shared >= percent - 1e-9), shared, 0.0)
+        for tree, ids, ids2, score in _scores(batch, percent):
             for own, other, table in ((ids, ids2, score), (ids2, ids, score.T)):
                 best, at = table.argmax(axis=1), np.flatnonzero(table.any(axis=1))
-                for column, values in zip(rows, ([tree.as_py()] * len(at), own[at], other[best[at]], table[at, best[at]])):
+                for column, values in zip(rows, ([tree] * len(at), own[at], other[best[at]], table[at, best[at]])):
                     column += list(values)
         yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
                                          names=["tree", "node", "partner", "score"])
 
 
+def _all_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """All pairs of points in different parts that their counts allow to link."""
+    for batch in batches:
+        for _, ids, ids2, score in _scores(batch, percent):
+            i, j = np.nonzero(score)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids2[j])), pa.array(np.maximum(ids[i], ids2[j]))], names=["src", "dst"])
+
+
 def _bounded_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs that their counts allow to link."""
     for batch in batches:
@@ -281,34 +292,6 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between points of two pages; what earlier ones connect isn't compared again."""
-    for batch in batches:
-        links = []
-        for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
-            pages = [_columns(left)] + ([_columns(right)] if right.is_valid else [])
-            sets = [[np.frombuffer(v, np.uint64) for v in p[4]] for p in pages]
-            joined: dict[int, int] = {}
-
-            def root(part: int) -> int:
-                while part in joined:
-                    part = joined[part]
-                return part
-
-            ids, sizes, parts, trees, _ = pages[0]
-            ids2, sizes2, parts2, trees2, _ = pages[-1]
-            counts = [[group_counts(h).tobytes() for h in side] for side in sets]
-            done = _met_before(trees, trees2, tree.as_py())
-            done |= (100 + percent) * _most_shared(counts[0], counts[-1]) < percent * (sizes[:, None] + sizes2)
-            for i, own in enumerate(parts.tolist()):
-                for j in range(i + 1 if len(pages) == 1 else 0, len(ids2)):
-                    one, two = root(own), root(int(parts2[j]))
-                    if one != two and not done[i, j] and linked(sets[0][i], sets[-1][j], percent):
-                        joined[one] = two
-                        links.append((int(ids[i]), int(ids2[j])))
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
-
-
 def _verified_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent)
@@ -334,7 +317,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = shared.value
         for batch, sets in _each_set(batches, shingle):
-            counts, first = [group_counts(h) for h in sets], []
+            first = []
             for h in sets:
                 weight = np.zeros(len(h), np.int64)
                 if len(common):
@@ -343,11 +326,12 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 first.append(h[np.lexsort((h, weight))[:len(h) - _least(len(h), percent) + 1 if len(h) else 0]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([set_id(h) for h in sets], pa.int64()), pa.array([len(h) for h in sets], pa.int64()),
-                 pa.array([c.tobytes() for c in counts], pa.binary()), pa.array(first, pa.list_(pa.int64()))],
-                names=["key", "node", "size", "counts", "first"])
+                 *(pa.array([group_counts(h, load).tobytes() for h in sets], pa.binary()) for load in (LOAD, PAIR_LOAD)),
+                 pa.array(first, pa.list_(pa.int64()))],
+                names=["key", "node", "size", "counts", "fine", "first"])
 
-    marks = stored(texts.mapInArrow(describe, f"key {kind}, node long, size long, counts binary, first array<long>"), "similar")
-    nodes = stored(marks.where("node is not null").dropDuplicates(["node"]).drop("key"), "similar")
+    marks = stored(texts.mapInArrow(describe, f"key {kind}, node long, size long, counts binary, fine binary, first array<long>"), "similar")
+    nodes = stored(marks.where("node is not null").drop("key", "fine").dropDuplicates(["node"]), "similar")
     met = nodes.select(F.explode("first").alias("tree"), "node", "size")
     # Trees with the same points do the same work, so one of them is kept.
     trees = (met.groupBy("tree").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader"),
@@ -362,7 +346,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """``node`` and ``set`` of at least the nodes in ``wanted``; each set is made once, from one text."""
-        new = wanted.select("node").distinct()
+        new = wanted
         for sets in known:
             new = new.join(sets, "node", "left_anti")
         keep = stored(marks.join(new, "node").groupBy("node").agg(F.min("key").alias("key")), "similar")
@@ -377,8 +361,15 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                             .mapInArrow(read, "node long, set binary"), "similar"))
         return reduce(DataFrame.unionByName, known)
 
+    def both(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct()
+
     def verified(pairs: DataFrame) -> DataFrame:
-        sets = sets_of(pairs.select(F.col("src").alias("node")).union(pairs.select("dst")))
+        fine = stored(marks.join(both(pairs), "node").select("node", "fine").dropDuplicates(["node"]), "similar")
+        pairs = stored(pairs.join(fine.select(F.col("node").alias("src"), F.col("fine").alias("a")), "src")
+                       .join(fine.select(F.col("node").alias("dst"), F.col("fine").alias("b")), "dst")
+                       .select("src", "dst", "a", "b").mapInArrow(partial(_bounded_pairs, percent=percent), "src long, dst long"), "similar")
+        sets = sets_of(both(pairs))
         with _small_batches(docs.sparkSession):
             return stored(pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
                           .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst")
@@ -386,18 +377,20 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # First each set meets one of its trees' sets, the same for all of them.
     pairs = members.where("node != leader").select(F.least("leader", "node").alias("src"), F.greatest("leader", "node").alias("dst")).distinct()
-    side = lambda name, own: nodes.select(F.col("node").alias(name), F.col("counts").alias(own))
-    links = verified(stored(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst").select("src", "dst", "a", "b")
-                            .mapInArrow(partial(_bounded_pairs, percent=percent), "src long, dst long"), "similar"))
+    links = verified(stored(pairs, "similar"))
+
+    def open_points(near: DataFrame, links: DataFrame) -> DataFrame:
+        """Points of the trees that still hold several parts."""
+        placed = stored(near.join(connected_components(nodes, links).withColumnRenamed("component", "part"), "node"), "similar")
+        open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
+        return placed.join(open_, "tree").join(nodes, "node")
+
     near = members.where("n > 2").select("tree", "node")  # of two sets, both have met
     # Then, for as long as that joins many, each set meets the most promising one outside its component.
     while True:
-        parts = connected_components(nodes, links).withColumnRenamed("component", "part")
-        placed = stored(near.join(parts, "node"), "similar")
-        open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
-        points = placed.join(open_, "tree").join(nodes, "node")
-        found = stored(_meet(points.withColumnRenamed("counts", "value"), _of_counts, partial(_bounded, percent=percent),
-                             "tree long, node long, partner long, score double", percent, page), "similar")
+        points = open_points(near, links)
+        found = stored(_meet(points, page, percent).mapInArrow(partial(_best, percent=percent), "tree long, node long, partner long, score double"),
+                       "similar")
         near = found.select("tree", "node").distinct()
         pairs = stored(found.groupBy("node").agg(F.max_by("partner", F.struct("score", "partner")).alias("partner"))
                        .select(F.least("node", "partner").alias("src"), F.greatest("node", "partner").alias("dst")).distinct(), "similar")
@@ -405,18 +398,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = links.unionByName(new)
         if 4 * new.count() <= pairs.count():
             break
-    # What may still link is compared in full. Trees that share a set are one by now, so each set travels once.
-    parts = connected_components(nodes, links).withColumnRenamed("component", "part")
-    ties = near.join(near.groupBy("tree").agg(F.min("node").alias("src")), "tree").select("src", F.col("node").alias("dst"))
-    groups = connected_components(near, ties).withColumnRenamed("component", "tree")
-    placed = stored(groups.join(parts, "node"), "similar")
-    open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
-    points = stored(placed.join(open_, "tree").join(nodes.select("node", "size"), "node").withColumn("trees", F.array("tree")), "similar")
-    points = points.join(sets_of(points), "node").withColumnRenamed("set", "value")
-    with _small_batches(docs.sparkSession):
-        pages = _meet(points, _of_set, partial(_verified, percent=percent), "src long, dst long", percent, max(1, page // SET_PAGE_SHARE))
-    with _small_batches(docs.sparkSession, 1):  # each row holds two pages of whole sets
-        more = stored(pages, "similar")
+    # What may still link is compared pair by pair, wherever the two share a tree.
+    rest = _meet(open_points(near, links), page, percent).mapInArrow(partial(_all_pairs, percent=percent), "src long, dst long")
+    more = verified(stored(rest.distinct(), "similar"))
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))
     placed = components.join(smallest, "component").select("node", "component_id")

@@ -58,3 +58,18 @@ def test_shingles_do_not_depend_on_neighbours():
     texts = [t.encode() if t is not None else None for t in made_up_texts()]
     alone = [similar_sets.shingle_sets([t])[0].tolist() for t in texts]
     assert [s.tolist() for s in similar_sets.shingle_sets(texts)] == alone
+
+
+def test_sets_are_made_only_where_counts_leave_a_link_open(spark, monkeypatch):
+    draw, base = random.Random(5), [f"w{k}" for k in range(400)]
+    texts = [" ".join(f"own{n}x{k}" if k in changed else w for k, w in enumerate(base))
+             for n in range(20) for changed in [set(draw.sample(range(400), 8))]]
+    frames = []
+    keep = similar_sets.stored
+    monkeypatch.setattr(similar_sets, "stored", lambda df, job: frames.append(keep(df, job)) or frames[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_sets.similar_components(docs).collect()}
+    assert found == brute_force(texts)
+    assert {group for _, group in found.values()} == set(range(20))
+    assert not any("set" in f.columns and f.count() for f in frames)
+    assert not any("points" in f.columns and "value" in f.schema["points"].dataType.elementType.names for f in frames)
