@@ -131,6 +131,14 @@ def test_stream_tagging_equals_batch_and_survives_restart(spark, sf_small, tmp_p
     assert ST.rows_written(spark, out).first()[0] == batch.count()
 
 
+def test_the_stream_keeps_no_texts_between_its_sinks(spark, sf_small, monkeypatch):
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    assert pipeline.written_rows(spark, sf_small).first()[0] == pipeline.batch_retag(spark, sf_small).count()
+    assert kept and not any({"value", "lowered", "comment"} & set(columns) for columns in kept)
+
+
 def test_stream_counts_equal_batch(spark, sf_small):
     tags = tagging.keyword_tags(spark, sf_small)
     want = rows(tags.groupBy("category").agg(F.count(F.lit(1)).alias("n")))
