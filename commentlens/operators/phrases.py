@@ -9,14 +9,18 @@ from commentlens.functions import timefmt
 from commentlens.session import stored
 
 WORD = r"[\p{L}\p{Nd}]+"
-#: A word that only white space of any kind parts from the next one.
-PAIR = rf"(?U)({WORD})(?=\s+({WORD}))"
+#: Words that only white space of any kind parts. It never goes back in the text, so long texts take no longer per word.
+RUN = rf"(?U){WORD}+(?:\s++{WORD}+)*+"
 
 
 def word_pairs(body: Column) -> Column:
     """The different pairs of successive words in a text, in lower case."""
-    side = lambda group: F.regexp_extract_all(body, F.lit(PAIR), group)
-    return F.array_distinct(F.zip_with(side(1), side(2), lambda a, b: F.struct(F.lower(a).alias("first"), F.lower(b).alias("second"))))
+    runs = F.transform(F.regexp_extract_all(body, F.lit(RUN), 0), lambda run: F.regexp_extract_all(F.lower(run), F.lit(r"(?U)\S+"), 0))
+    part = lambda words, start: F.slice(words, start, F.size(words) - 1)
+    # Spark finds repeated strings by hash, but compares every two structs.
+    pairs = F.array_distinct(F.flatten(F.transform(runs, lambda words: F.zip_with(
+        part(words, 1), part(words, 2), lambda a, b: F.concat_ws(" ", a, b)))))
+    return F.transform(pairs, lambda pair: F.struct(F.substring_index(pair, " ", 1).alias("first"), F.substring_index(pair, " ", -1).alias("second")))
 
 
 def emerging_phrases(state: DataFrame, min_share: float = 0.005, days: int = 7) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import re
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -58,6 +59,14 @@ def test_phrases_of_odd_texts(spark):
         (0, "buy the", 0.5, 0.5), (0, "the dip", 0.5, 0.5), (7, "buy the", 1.0, 0.5), (8, "été 12", 1.0, 1.0)]
 
 
+def test_a_long_text_takes_time_in_proportion(spark):
+    text = " ".join(f"w{k}" for k in range(60_000))
+    start = time.monotonic()
+    pairs = spark.createDataFrame([(text + ", " + text,)], "body string").select(phrases.word_pairs(F.col("body")).alias("p"))
+    assert pairs.select(F.size("p")).first()[0] == 59_999
+    assert time.monotonic() - start < 20
+
+
 def test_echoes_across_blocks_and_ties(spark):
     rows = [("a", "ann", 3000.0), ("b", "ann", 3590.0), ("c", "bob", 3600.0), ("d", "bob", 4190.0), ("e", "bob", 4190.5),
             ("f", "ann", 4190.5), ("g", "cat", 4790.5), ("h", "dan", 5391.0)]
