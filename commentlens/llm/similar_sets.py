@@ -24,12 +24,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.llm.simhash import FOLD
 from commentlens.operators.graph import connected_components
-from commentlens.session import stored
+from commentlens.session import few_files, stored
 
 SHINGLE, PERCENT, GROUPS = 4, 85, 64
 #: Documents from which frequent shingles are learnt, and in how many of them a shingle is frequent.
@@ -143,7 +143,7 @@ def _least(size: int, percent: int) -> int:
 
 
 #: What a page holds of each point.
-POINT = ["node", "size", "part", "trees", "counts"]
+POINT = ["node", "size", "part", "counts"]
 
 
 def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBatch]:
@@ -169,22 +169,20 @@ def _pages(batches: Iterator[pa.RecordBatch], page: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([*(pa.array(rows[n], t) for n, t in zip(names, kinds)), lists], names=names)
 
 
-def _meet(points: DataFrame, page: int, percent: int) -> DataFrame:
+def _meet(points: DataFrame, page: int, percent: int, rows: int) -> DataFrame:
     """Every two pages ``a`` and ``b`` of a tree that may hold a link, and each page with itself (``b`` is null).
 
-    ``points``: ``tree``, ``node``, ``size``, ``part`` (points of one part need no comparison), ``trees``
-    (all trees of the node) and ``counts``.
+    ``points``: ``tree``, ``node``, ``size``, ``part`` (points of one part need no comparison) and ``counts``.
+    ``rows`` is about how many points there are.
     """
-    # Two points are compared in the first tree that holds both, so later ones aren't needed there.
-    points = points.withColumn("trees", F.filter("trees", lambda t: t < F.col("tree")))
     order = ["tree", "size", "node"]
-    pages = stored(points.select("tree", *POINT).repartitionByRange(*order)
+    pages = stored(few_files(points.select("tree", *POINT).repartitionByRange(*order), rows)
                    .sortWithinPartitions(*order).mapInArrow(
         partial(_pages, page=page), "tree long, page long, low long, high long, part long, most array<int>, "
-                                    "points array<struct<node:long,size:long,part:long,trees:array<long>,counts:binary>>"), "similar")
+                                    "points array<struct<node:long,size:long,part:long,counts:binary>>"), "similar")
     # A page is compared with itself where it lies; only trees of several pages are shuffled.
     alone = pages.where("part is null").select(F.col("points").alias("a"), F.lit(None).cast(pages.schema["points"].dataType).alias("b"), "tree")
-    several = pages.join(stored(pages.groupBy("tree").count().where("count > 1").select("tree"), "similar"), "tree")
+    several = pages.join(stored(few_files(pages.groupBy("tree").count().where("count > 1").select("tree"), rows), "similar"), "tree")
     a, b = several.alias("a"), several.alias("b")
     shared = F.aggregate(F.zip_with("a.most", "b.most", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     near = ((F.col("a.tree") == F.col("b.tree")) & (F.col("a.page") < F.col("b.page"))
@@ -209,25 +207,9 @@ def _small_batches(spark: SparkSession, rows: int = 64) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def _columns(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray, list[bytes]]:
+def _columns(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     columns = points.values.flatten()
-    return (*(c.to_numpy() for c in columns[:3]), columns[3], columns[4].to_pylist())
-
-
-def _met_before(one: pa.ListArray, two: pa.ListArray, tree: int) -> np.ndarray:
-    """Which points share a tree below ``tree``, where they are compared instead."""
-    sides = [(np.repeat(np.arange(len(t)), t.value_lengths().to_numpy()), t.flatten().to_numpy()) for t in (one, two)]
-    known = np.intersect1d(*(values[values < tree] for _, values in sides))
-    if not len(known):
-        return np.zeros((len(one), len(two)), bool)
-    held = []
-    for side, (row, values) in zip((one, two), sides):
-        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-        found = known[at] == values
-        table = np.zeros((len(side), len(known)), np.float32)
-        table[row[found], at[found]] = 1
-        held.append(table)
-    return held[0] @ held[1].T > 0
+    return (*(c.to_numpy() for c in columns[:3]), columns[3].to_pylist())
 
 
 def _most_shared(one: list[bytes], two: list[bytes]) -> np.ndarray:
@@ -243,11 +225,10 @@ def _most_shared(one: list[bytes], two: list[bytes]) -> np.ndarray:
 def _scores(batch: pa.RecordBatch, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each two pages the tree, their nodes, and a score above 0 where counts allow points of different parts to link."""
     for left, right, tree in zip(*(batch.column(c) for c in ("a", "b", "tree"))):
-        ids, sizes, parts, trees, counts = one = _columns(left)
-        ids2, sizes2, parts2, trees2, counts2 = _columns(right) if right.is_valid else one
+        ids, sizes, parts, counts = one = _columns(left)
+        ids2, sizes2, parts2, counts2 = _columns(right) if right.is_valid else one
         shared = _most_shared(counts, counts2) / (sizes[:, None] + sizes2)
-        yield tree.as_py(), ids, ids2, np.where((parts[:, None] != parts2) & ~_met_before(trees, trees2, tree.as_py())
-                                                & ((100 + percent) * shared >= percent - 1e-9), shared, 0.0)
+        yield tree.as_py(), ids, ids2, np.where((parts[:, None] != parts2) & ((100 + percent) * shared >= percent - 1e-9), shared, 0.0)
 
 
 def _best(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -331,16 +312,16 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 names=["key", "node", "size", "counts", "fine", "first"])
 
     marks = stored(texts.mapInArrow(describe, f"key {kind}, node long, size long, counts binary, fine binary, first array<long>"), "similar")
-    nodes = stored(marks.where("node is not null").drop("key", "fine").dropDuplicates(["node"]), "similar")
-    met = nodes.select(F.explode("first").alias("tree"), "node", "size")
+    rows = marks.count()
+    # Most shingles are in one set only, so those rows are sent once and not kept.
+    met = (marks.where("node is not null").select("node", "first").dropDuplicates(["node"]).select(F.explode("first").alias("tree"), "node")
+           .withColumn("n", F.count("*").over(Window.partitionBy("tree"))).where("n > 1"))
+    met = stored(few_files(met, 10 * rows), "similar")
     # Trees with the same points do the same work, so one of them is kept.
-    trees = (met.groupBy("tree").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader"),
-                                     F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("points"))
-             .where("n > 1").groupBy("n", "points").agg(F.min("tree").alias("tree"), F.min("leader").alias("leader")))
-    members = stored(met.join(trees.select("tree", "leader", "n"), "tree"), "similar")
-
-    own = members.groupBy("node").agg(F.collect_list("tree").alias("trees"))
-    nodes = stored(nodes.drop("first").join(own, "node", "left"), "similar")
+    trees = (met.groupBy("tree", "n").agg(F.min_by("node", F.xxhash64("node")).alias("leader"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("points"))
+             .groupBy("n", "points").agg(F.min("tree").alias("tree"), F.min("leader").alias("leader")))
+    members = stored(few_files(met.join(trees.select("tree", "leader"), "tree"), 4 * rows), "similar")
+    nodes = stored(few_files(marks.where("node is not null").select("node", "size", "counts").dropDuplicates(["node"]), 4 * rows), "similar")
 
     known: list[DataFrame] = []
 
@@ -349,7 +330,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         new = wanted
         for sets in known:
             new = new.join(sets, "node", "left_anti")
-        keep = stored(marks.join(new, "node").groupBy("node").agg(F.min("key").alias("key")), "similar")
+        keep = stored(few_files(marks.join(new, "node").groupBy("node").agg(F.min("key").alias("key")), rows), "similar")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, sets in _each_set(batches, shingle):
@@ -365,7 +346,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
-        fine = stored(marks.join(both(pairs), "node").select("node", "fine").dropDuplicates(["node"]), "similar")
+        fine = stored(few_files(marks.join(both(pairs), "node").select("node", "fine").dropDuplicates(["node"]), 10 * rows), "similar")
         pairs = stored(pairs.join(fine.select(F.col("node").alias("src"), F.col("fine").alias("a")), "src")
                        .join(fine.select(F.col("node").alias("dst"), F.col("fine").alias("b")), "dst")
                        .select("src", "dst", "a", "b").mapInArrow(partial(_bounded_pairs, percent=percent), "src long, dst long"), "similar")
@@ -377,11 +358,11 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # First each set meets one of its trees' sets, the same for all of them.
     pairs = members.where("node != leader").select(F.least("leader", "node").alias("src"), F.greatest("leader", "node").alias("dst")).distinct()
-    links = verified(stored(pairs, "similar"))
+    links = verified(stored(few_files(pairs, rows), "similar"))
 
     def open_points(near: DataFrame, links: DataFrame) -> DataFrame:
         """Points of the trees that still hold several parts."""
-        placed = stored(near.join(connected_components(nodes, links).withColumnRenamed("component", "part"), "node"), "similar")
+        placed = stored(few_files(near.join(connected_components(nodes, links).withColumnRenamed("component", "part"), "node"), 4 * rows), "similar")
         open_ = placed.groupBy("tree").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("tree")
         return placed.join(open_, "tree").join(nodes, "node")
 
@@ -389,17 +370,17 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Then, for as long as that joins many, each set meets the most promising one outside its component.
     while True:
         points = open_points(near, links)
-        found = stored(_meet(points, page, percent).mapInArrow(partial(_best, percent=percent), "tree long, node long, partner long, score double"),
+        found = stored(_meet(points, page, percent, 4 * rows).mapInArrow(partial(_best, percent=percent), "tree long, node long, partner long, score double"),
                        "similar")
         near = found.select("tree", "node").distinct()
-        pairs = stored(found.groupBy("node").agg(F.max_by("partner", F.struct("score", "partner")).alias("partner"))
-                       .select(F.least("node", "partner").alias("src"), F.greatest("node", "partner").alias("dst")).distinct(), "similar")
+        pairs = stored(few_files(found.groupBy("node").agg(F.max_by("partner", F.struct("score", "partner")).alias("partner"))
+                       .select(F.least("node", "partner").alias("src"), F.greatest("node", "partner").alias("dst")).distinct(), rows), "similar")
         new = verified(pairs)
         links = links.unionByName(new)
         if 4 * new.count() <= pairs.count():
             break
     # What may still link is compared pair by pair, wherever the two share a tree.
-    rest = _meet(open_points(near, links), page, percent).mapInArrow(partial(_all_pairs, percent=percent), "src long, dst long")
+    rest = _meet(open_points(near, links), page, percent, 4 * rows).mapInArrow(partial(_all_pairs, percent=percent), "src long, dst long")
     more = verified(stored(rest.distinct(), "similar"))
     components = connected_components(nodes, links.unionByName(more))
     smallest = (marks.select("key", "node").join(components, "node").groupBy("component").agg(F.min("key").alias("component_id")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.session import checkpoint_root, stored
+from commentlens.session import checkpoint_root, few_files, stored
 
 CHECK_EVERY = 10
 
@@ -29,18 +29,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     smallest node around it, and then its smaller ones, which turns each component into a star in a
     number of rounds that grows with the logarithm of its size. It ends when a round changes nothing.
     """
-    stars = stored(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-                   .where("src > dst").distinct(), "graph")
-    state = None
+    stars = stored(few_files(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                   .where("src > dst").distinct(), edges.count()), "graph")
+    state, rows = None, stars.count()
     while True:
         both = _both_ways(stars)
         least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
-        large = stored(both.join(least, "src").where("dst > src").select(
-            F.col("dst").alias("src"), F.col("least").alias("dst")).distinct(), "graph")
+        large = stored(few_files(both.join(least, "src").where("dst > src").select(
+            F.col("dst").alias("src"), F.col("least").alias("dst")).distinct(), rows), "graph")
         least = large.groupBy("src").agg(F.min("dst").alias("least"))
-        stars = stored(large.join(least, "src").where("dst > least").select(
+        stars = stored(few_files(large.join(least, "src").where("dst > least").select(
             F.col("dst").alias("src"), F.col("least").alias("dst"))
-            .unionByName(least.select("src", F.col("least").alias("dst"))).distinct(), "graph")
+            .unionByName(least.select("src", F.col("least").alias("dst"))).distinct(), rows), "graph")
         before, state = state, stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -4,6 +4,7 @@ import random
 import re
 
 from commentlens.llm import similar_sets
+from commentlens.operators import graph
 
 
 def brute_force(texts, shingle=4, percent=85):
@@ -73,3 +74,19 @@ def test_sets_are_made_only_where_counts_leave_a_link_open(spark, monkeypatch):
     assert {group for _, group in found.values()} == set(range(20))
     assert not any("set" in f.columns and f.count() for f in frames)
     assert not any("points" in f.columns and "value" in f.schema["points"].dataType.elementType.names for f in frames)
+
+
+def test_small_graphs_are_kept_in_few_files(spark, monkeypatch):
+    files, keep = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, job: (out := keep(df, job), files.append(len(out.inputFiles())))[0])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for name, value in zip(before, ("12", "false")):
+            spark.conf.set(name, value)
+        edges = spark.createDataFrame([(k, k + 1) for k in range(0, 400, 2)], "src long, dst long")
+        got = graph.connected_components(spark.range(400).withColumnRenamed("id", "node"), edges).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r["node"]: r["component"] for r in got} == {k: k - k % 2 for k in range(400)}
+    assert max(files) <= spark.sparkContext.defaultParallelism
